@@ -56,10 +56,10 @@ def _norm(value):
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
+    if isinstance(value, (list, tuple)) or getattr(value, "ndim", 0) == 1:
+        return tuple(_norm(v) for v in list(value))
     if hasattr(value, "item"):
         return _norm(value.item())
-    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist")):
-        return tuple(_norm(v) for v in (value.tolist() if hasattr(value, "tolist") else value))
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
     if pd.isna(value) if not isinstance(value, (str, bytes)) else False:

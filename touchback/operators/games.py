@@ -132,7 +132,7 @@ def games_misfiled_season(plays: DataFrame) -> DataFrame:
     pairs = (plays.where(F.col("game_date").isNotNull())
              .select("game_id", "season", "game_date").distinct())
     as_date = F.when(F.col("game_date").rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                     F.try_to_date(F.col("game_date"), F.lit("yyyy-MM-dd")))
+                     F.try_to_date(F.col("game_date"), "yyyy-MM-dd"))
     dated = pairs.select("game_id", "season", as_date.alias("game_date"))
     dated = dated.withColumn("derived_season", fb.season_of("game_date"))
     return dated.where(F.col("derived_season").isNull()
