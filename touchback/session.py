@@ -24,6 +24,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Saved pages are 10-60 kB each; keep Arrow batches to the page parser small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
