@@ -31,31 +31,43 @@ def _point_counts(projections: DataFrame) -> DataFrame:
             higher_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
 
 
+def _levels_from_counts(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The k-th largest points per wanted position from per-value counts.
+
+    ``wanted`` is the depth table (one row per configured position) and the
+    matches are at most one row per position, so both sides broadcast.
+    """
+    hit = counts.join(F.broadcast(wanted), "position").where(
+        (F.col("above") < F.col("depth")) & (F.col("above") + F.col("peers") >= F.col("depth")))
+    return F.broadcast(wanted).join(
+        F.broadcast(hit.select("position", F.col("projected_points").alias("replacement_points"))),
+        "position", "left").select("position", "depth", "replacement_points")
+
+
 def replacement_levels(projections: DataFrame,
                        depths: dict[str, int] = REPLACEMENT_DEPTH) -> DataFrame:
     """The k-th largest projected points per position, ties counted separately.
 
     Every configured position gets a row; too few players gives NULL.
     """
-    spark = projections.sparkSession
-    wanted = depth_table(spark, depths)
-    counts = _point_counts(projections.join(F.broadcast(wanted.select("position")), "position"))
-    # k-th largest: the value whose block of equal points covers position k
-    hit = counts.join(F.broadcast(wanted), "position").where(
-        (F.col("above") < F.col("depth")) & (F.col("above") + F.col("peers") >= F.col("depth")))
-    return wanted.join(hit.select("position", F.col("projected_points").alias("replacement_points")),
-                       "position", "left").select("position", "depth", "replacement_points")
+    wanted = depth_table(projections.sparkSession, depths)
+    return _levels_from_counts(_point_counts(projections), wanted)
 
 
 def fantasy_valuation(projections: DataFrame,
                       depths: dict[str, int] = REPLACEMENT_DEPTH) -> DataFrame:
-    """Value over replacement and average-tie position rank for every projection row."""
-    levels = replacement_levels(projections, depths).select("position", "replacement_points")
-    counts = _point_counts(projections).select(
-        "position", "projected_points",
-        (F.col("above") + (F.col("peers") + 1) / 2.0).alias("position_rank"))
+    """Value over replacement and average-tie position rank for every projection row.
+
+    The per-value counts are computed once and feed both the replacement
+    levels and the ranks.
+    """
+    counts = _point_counts(projections)
+    levels = _levels_from_counts(counts, depth_table(projections.sparkSession, depths)).select(
+        "position", "replacement_points")
+    ranks = counts.select("position", "projected_points",
+                          (F.col("above") + (F.col("peers") + 1) / 2.0).alias("position_rank"))
     valued = (projections.join(F.broadcast(levels), "position", "left")
-              .join(counts, ["position", "projected_points"], "left"))
+              .join(ranks, ["position", "projected_points"], "left"))
     return valued.select(
         "list_order", "player", "position", "projected_points",
         (F.col("projected_points") - F.col("replacement_points")).alias("vorp"),

@@ -67,15 +67,15 @@ def load_play_seasons(spark: SparkSession, root: str, path: str | None = None,
                       seasons="all", current_season: int = LOAD_CURRENT_SEASON,
                       fmt: str = "json", dry_run: bool = False) -> DataFrame:
     """Incremental season load of raw plays; returns what happened to each season."""
-    return L.load_seasons(read_plays(spark, root, seasons), path or fresh_path(spark, "plays"),
+    return L.load_seasons(read_plays(spark, root), path or fresh_path(spark, "plays"),
                           current_season, seasons, fmt, dry_run)
 
 
 def plan_play_load(spark: SparkSession, root: str, path: str | None = None, seasons="all",
                    current_season: int = LOAD_CURRENT_SEASON) -> DataFrame:
     """Dry run of the season load; writes nothing."""
-    return L.plan_season_load(read_plays(spark, root, seasons),
-                              path or fresh_path(spark, "plays"), current_season, seasons)
+    return L.plan_season_load(read_plays(spark, root), path or fresh_path(spark, "plays"),
+                              current_season, seasons)
 
 
 def build_silver_plays(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -117,7 +117,7 @@ def load_dataset(spark: SparkSession, dataset: str, root: str, lake: str, season
                  current_season: int = LOAD_CURRENT_SEASON) -> DataFrame:
     """Load one landed dataset into the lake: plays by season, the rest by full refresh."""
     if dataset == "plays":
-        return L.load_seasons(read_plays(spark, root, seasons), f"{lake}/plays", current_season,
+        return L.load_seasons(read_plays(spark, root), f"{lake}/plays", current_season,
                               seasons, fmt, dry_run)
     prepare = {"rosters": lambda df: A.unify_types(df, protected=ROSTER_TEXT_COLUMNS),
                "game_lines": A.unify_types,

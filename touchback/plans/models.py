@@ -8,7 +8,7 @@ data instead of refitting it.
 from __future__ import annotations
 
 import hashlib
-import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ from touchback.sources.tables import read_plays, read_table
 # gamma 0.25, row sample 0.9 and feature sample 0.75.
 TUNE_GRID = [(2.0, 1000), (2.0, 1125), (4.0, 1000), (4.0, 1125), (6.0, 1000), (6.0, 1125)]
 TUNE_FOLDS = 3
+# Independent model fits submitted to the cluster at the same time.
+FIT_PARALLELISM = 4
 
 
 def model_path(spark: SparkSession, root: str, name: str) -> str:
@@ -90,34 +92,40 @@ def evaluate_cover_model(spark: SparkSession, root: str, path: str | None = None
 
 
 def tune_cover_model(spark: SparkSession, root: str, path: str | None = None,
-                     grid=TUNE_GRID, folds: int = TUNE_FOLDS) -> DataFrame:
+                     grid=TUNE_GRID, folds: int = TUNE_FOLDS,
+                     parallelism: int = FIT_PARALLELISM) -> DataFrame:
     """Grid search with game-grouped folds on ROC AUC; the best candidate is refit and saved.
 
     Folds come from a hash of the game id, so no game is in two folds.  The
-    training rows are written once and every fit reads that copy.
+    training rows are written once and every fit reads that copy; candidate
+    and fold fits are independent Spark jobs submitted ``parallelism`` at a
+    time, so the cluster runs them side by side.  Ties go to the earlier
+    candidate.
     """
     base = path or fresh_path(spark, "cover_tuning")
     train = _model_rows(spark, root).where(F.col("set_type") == "train")
     train = _written(train.withColumn("fold", F.floor(S.uniform_hash("game_id", seed=11) * folds)
                                       .cast("int")), f"{base}/train_rows")
-    results = []
-    for index, (reg_lambda, trees) in enumerate(grid):
-        settings = MC.BoostSettings(max_depth=5, learning_rate=0.01, max_trees=trees,
-                                    row_sample=0.9, feature_sample="0.75",
-                                    min_rows_per_leaf=max(1, int(round(4 * reg_lambda))))
-        aucs = []
-        for k in range(folds):
-            model = MC.fit_cover_model(train.where(F.col("fold") != k), settings)
-            held = MC.positive_probability(model, train.where(F.col("fold") == k))
-            auc = M.roc_auc(held.withColumnsRenamed({"cover_prob": "p", "cover_result": "y"}),
-                            by=()).first()["roc_auc"]
-            aucs.append(auc if auc is not None else float("nan"))
-        results.append((index, reg_lambda, trees, sum(aucs) / len(aucs)))
+    def settings_of(reg_lambda, trees):
+        return MC.BoostSettings(max_depth=5, learning_rate=0.01, max_trees=trees, row_sample=0.9,
+                                feature_sample="0.75",
+                                min_rows_per_leaf=max(1, int(round(4 * reg_lambda))))
+
+    def fold_auc(task):
+        reg_lambda, trees, k = task
+        model = MC.fit_cover_model(train.where(F.col("fold") != k), settings_of(reg_lambda, trees))
+        held = MC.positive_probability(model, train.where(F.col("fold") == k))
+        auc = M.roc_auc(held.withColumnsRenamed({"cover_prob": "p", "cover_result": "y"}),
+                        by=()).first()["roc_auc"]
+        return auc if auc is not None else float("nan")
+
+    tasks = [(lam, trees, k) for lam, trees in grid for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        aucs = list(pool.map(fold_auc, tasks))
+    results = [(i, lam, trees, sum(aucs[i * folds:(i + 1) * folds]) / folds)
+               for i, (lam, trees) in enumerate(grid)]
     best = max(results, key=lambda r: (r[3], -r[0]))
-    best_settings = MC.BoostSettings(max_depth=5, learning_rate=0.01, max_trees=best[2],
-                                     row_sample=0.9, feature_sample="0.75",
-                                     min_rows_per_leaf=max(1, int(round(4 * best[1]))))
-    MC.fit_cover_model(train, best_settings).write().overwrite().save(f"{base}/best_model")
+    MC.fit_cover_model(train, settings_of(best[1], best[2])).write().overwrite().save(f"{base}/best_model")
     table = spark.createDataFrame(
         [(lam, trees, auc, idx == best[0]) for idx, lam, trees, auc in results],
         "reg_lambda double, n_estimators int, mean_auc double, is_best boolean")
@@ -185,7 +193,8 @@ def train_cover_multiclass(spark: SparkSession, root: str, path: str | None = No
     """
     base = path or fresh_path(spark, "cover_multiclass")
     rows = _written(_multiclass_rows(spark, root), f"{base}/rows")
-    models = MC.fit_cover_multiclass(rows.where(F.col("set_type") == "train"))
+    models = MC.fit_cover_multiclass(rows.where(F.col("set_type") == "train"),
+                                     parallelism=FIT_PARALLELISM)
     for k, model in models.items():
         if model is not None:
             model.write().overwrite().save(f"{base}/model_class_{k}")
@@ -219,11 +228,3 @@ def train_spread_logistic(spark: SparkSession, root: str, path: str | None = Non
                                      "p_home_covered", features)
     return scored.select("game_id", "play_id", "home_covered", "p_home_covered")
 
-
-def model_summary(model: PipelineModel) -> str:
-    """A short JSON description of a fitted pipeline's last stage."""
-    stage = model.stages[-1]
-    info = {"type": type(stage).__name__}
-    if hasattr(stage, "getNumTrees"):
-        info["trees"] = stage.getNumTrees
-    return json.dumps(info)

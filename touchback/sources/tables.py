@@ -39,31 +39,33 @@ def season_list(seasons: str | int | Iterable[int]) -> list[int]:
     return sorted({int(s) for s in seasons})
 
 
-def for_seasons(df: DataFrame, seasons: str | int | Iterable[int]) -> DataFrame:
-    """Keep the chosen seasons; a season-partitioned table prunes partitions."""
+def for_seasons(df: DataFrame, seasons: str | int | Iterable[int] | None) -> DataFrame:
+    """Keep the chosen seasons (None keeps every row); partitioned tables prune partitions."""
+    if seasons is None:
+        return df
     return df.where(F.col("season").isin(season_list(seasons)))
 
 
-def read_plays(spark: SparkSession, root: str, seasons="all",
+def read_plays(spark: SparkSession, root: str, seasons=None,
                columns: Sequence[str] | None = None) -> DataFrame:
     return for_seasons(read_table(spark, root, "plays", columns), seasons)
 
 
-def read_player_weeks(spark: SparkSession, root: str, seasons="all") -> DataFrame:
+def read_player_weeks(spark: SparkSession, root: str, seasons=None) -> DataFrame:
     return for_seasons(read_table(spark, root, "player_weeks"), seasons)
 
 
-def read_player_seasons(spark: SparkSession, root: str, seasons="all") -> DataFrame:
+def read_player_seasons(spark: SparkSession, root: str, seasons=None) -> DataFrame:
     return for_seasons(read_table(spark, root, "player_seasons"), seasons)
 
 
-def read_rosters(spark: SparkSession, root: str, seasons="all") -> DataFrame:
+def read_rosters(spark: SparkSession, root: str, seasons=None) -> DataFrame:
     return for_seasons(read_table(spark, root, "rosters"), seasons)
 
 
-def read_game_lines(spark: SparkSession, root: str, seasons="all") -> DataFrame:
+def read_game_lines(spark: SparkSession, root: str, seasons=None) -> DataFrame:
     return for_seasons(read_table(spark, root, "game_lines"), seasons)
 
 
-def read_win_totals(spark: SparkSession, root: str, seasons="all") -> DataFrame:
+def read_win_totals(spark: SparkSession, root: str, seasons=None) -> DataFrame:
     return for_seasons(read_table(spark, root, "win_totals"), seasons)
