@@ -88,3 +88,18 @@ def test_valuation_ties_and_replacement(spark):
     assert out[0].vorp == pytest.approx(182.0) and out[0].position_rank == 1.0
     assert {out[i].position_rank for i in range(27, 31)} == {29.5}
     assert out[999].position_rank is None and out[999].vorp is None
+
+
+def test_sequence_numbering_matches_sort(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from touchback.operators.joins import sequence_by
+    rng = random.Random(3)
+    rows = [(i, rng.choice([None, *range(40)])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id int, clock int").repartition(7)
+    got = sequence_by(df, [F.col("clock").desc_nulls_last(), F.col("id").asc()], partitions=5)
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert [(r.id, r.seq) for r in got.orderBy("seq").collect()] == \
+        [(r[0], k + 1) for k, r in enumerate(want)]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchback.functions import football as fb
+from touchback.operators.joins import sequence_by
 
 PLAY_KEY = ("game_id", "play_id")
 
@@ -145,12 +146,19 @@ def feature_row_counts(plays: DataFrame) -> DataFrame:
 
 
 def game_timeline(plays: DataFrame, game_id: str) -> DataFrame:
-    """One game's deduplicated plays in clock order with score and spread context."""
-    one_game = dedupe_plays(plays.where(F.col("game_id") == game_id))
-    clock_order = Window.orderBy(F.col("game_seconds_remaining").desc_nulls_last(),
-                                 F.col("play_id").asc())
-    return one_game.select(
-        F.row_number().over(clock_order).cast("int").alias("seq"),
+    """One game's deduplicated plays in clock order with score and spread context.
+
+    The game filter reaches the Parquet scan; numbering is distributed
+    (:func:`sequence_by`), so even a game holding a large share of the feed is
+    not sorted in one task.
+    """
+    one_game = dedupe_plays(plays.where(F.col("game_id") == game_id)).select(
         "play_id", "qtr", "time", "posteam", "play_type", "score_differential",
+        "game_seconds_remaining",
         fb.spread_line_differential("posteam_type", "spread_line", "score_differential")
         .alias("spread_line_differential"))
+    clock_order = [F.col("game_seconds_remaining").desc_nulls_last(), F.col("play_id").asc()]
+    numbered = sequence_by(one_game, clock_order)
+    return numbered.select(
+        F.col("seq").cast("int").alias("seq"), "play_id", "qtr", "time", "posteam", "play_type",
+        "score_differential", "spread_line_differential")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchback.operators.joins import sequence_by
+
 # Replacement depth per position: the k-th best projected player sets the level.
 REPLACEMENT_DEPTH = {"QB": 12, "RB": 36, "WR": 48, "TE": 12}
 
@@ -88,7 +90,7 @@ def winning_roster_counts(picks: DataFrame, projections: DataFrame) -> DataFrame
     A pick scores the points of the lowest-ordered projection with its exact
     name (0 when unknown or NULL).  The winner of a draft has the most points,
     ties to the lowest team index.  Every step is a keyed aggregate or an
-    equi-join; only the final rank runs over one row per projection.
+    equi-join, and the overall rank is a distributed numbering.
     """
     points = (projections.groupBy("player")
               .agg(F.min_by("projected_points", "list_order").alias("points")))
@@ -102,6 +104,7 @@ def winning_roster_counts(picks: DataFrame, projections: DataFrame) -> DataFrame
             .groupBy("player").agg(F.count("*").alias("wins")))
     ranked = projections.select("list_order", "player").join(wins, "player", "left").withColumn(
         "wins", F.coalesce("wins", F.lit(0)).cast("bigint"))
-    order = Window.orderBy(F.col("wins").desc(), F.col("list_order").asc())
-    return ranked.select("list_order", "player", "wins",
-                         F.row_number().over(order).cast("bigint").alias("overall_rank"))
+    numbered = sequence_by(ranked, [F.col("wins").desc(), F.col("list_order").asc()],
+                           "overall_rank")
+    return numbered.select("list_order", "player", "wins",
+                           F.col("overall_rank").cast("bigint"))

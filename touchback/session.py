@@ -8,6 +8,7 @@ elsewhere with the ``touchback.lake.root`` session setting.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,14 +43,23 @@ def build_session(app_name: str = "touchback", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
-    directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); a local-mode session
+    without one, where driver and executors share the machine, gets a new
+    temporary folder.
+    """
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not directory and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        directory = sc.getCheckpointDir()
     if not directory:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "
             "sparkContext.setCheckpointDir) to a path every executor can reach")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(directory)
     return directory.rstrip("/")
 
 
