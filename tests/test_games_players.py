@@ -103,3 +103,10 @@ def test_sequence_numbering_matches_sort(spark):
     want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
     assert [(r.id, r.seq) for r in got.orderBy("seq").collect()] == \
         [(r[0], k + 1) for k, r in enumerate(want)]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_season_total_mismatches_sql(spark, data_dir, sf):
+    root = f"{data_dir}/{sf}"
+    assert_same_rows(PL.season_total_mismatches(spark, root),
+                     duck_query(root, PL.SEASON_TOTAL_MISMATCHES_SQL))

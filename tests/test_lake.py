@@ -135,3 +135,10 @@ def test_profile_numeric_and_text(spark):
     assert got["x"].top is None
     assert (got["t"].n, got["t"].n_unique, got["t"].top, got["t"].freq) == (4, 2, "a", 2)
     assert got["t"].mean is None
+
+
+def test_lake_inventory_lists_files(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    rows = {r.path.split("/")[-1]: r.length for r in PL.lake_inventory(spark, root).collect()}
+    on_disk = {n: os.path.getsize(f"{root}/{n}") for n in os.listdir(root)}
+    assert rows == on_disk

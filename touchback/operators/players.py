@@ -100,3 +100,26 @@ def approx_distinct_players(weekly: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (weekly.groupBy("season", "recent_team")
             .agg(F.count("*").alias("n_rows"),
                  F.approx_count_distinct("player_id", rsd).alias("approx_players")))
+
+
+def season_total_mismatches(weekly: DataFrame, seasonal: DataFrame,
+                            measures: Sequence[str] = WEEKLY_MEASURES,
+                            tolerance: float = 0.01) -> DataFrame:
+    """Player-season measures whose weekly sum disagrees with the seasonal table.
+
+    Weekly rows repeating a (player, season, week) are copies and count once.
+    Both sides are aggregated to one row per (player_id, season, season_type)
+    before a full outer join; a player-season present on one side only is
+    reported with the other side NULL.  One output row per disagreeing measure.
+    """
+    keys = ["player_id", "season", "season_type"]
+    weeks = weekly.dropDuplicates(["player_id", "season", "week"])
+    sums = weeks.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    totals = seasonal.select(*keys, *measures)
+    joined = sums.alias("w").join(totals.alias("s"), keys, "full_outer")
+    long = joined.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"w.{m}").alias("weekly_total"),
+                 F.col(f"s.{m}").alias("seasonal_total")) for m in measures])))
+    diff = F.col("weekly_total") - F.col("seasonal_total")
+    return long.withColumn("difference", diff).where(
+        F.col("difference").isNull() | (F.abs(F.col("difference")) > tolerance))

@@ -112,6 +112,11 @@ def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
     return A.infer_column_types(read_table(spark, root, "rosters"))
 
 
+def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under the data root with its size and last modification time."""
+    return L.lake_inventory(spark, root)
+
+
 def load_dataset(spark: SparkSession, dataset: str, root: str, lake: str, seasons="all",
                  fmt: str = "json", dry_run: bool = False,
                  current_season: int = LOAD_CURRENT_SEASON) -> DataFrame:

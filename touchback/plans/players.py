@@ -53,6 +53,12 @@ def approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
     return PL.approx_distinct_players(_weekly(spark, root))
 
 
+def season_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Player-season measures where summed weekly statistics disagree with season totals."""
+    return PL.season_total_mismatches(_weekly(spark, root),
+                                      read_table(spark, root, "player_seasons"))
+
+
 def replacement_levels(spark: SparkSession, root: str) -> DataFrame:
     """Replacement-level points per position."""
     return V.replacement_levels(read_table(spark, root, "projections"))
@@ -170,3 +176,21 @@ APPROX_DISTINCT_PLAYERS_EXACT_SQL = """
 SELECT season, recent_team, count(*) AS n_rows, count(DISTINCT player_id) AS approx_players
 FROM player_weeks GROUP BY 1, 2
 """
+
+SEASON_TOTAL_MISMATCHES_SQL = (
+    "WITH w AS (SELECT * FROM player_weeks "
+    "QUALIFY row_number() OVER (PARTITION BY player_id, season, week ORDER BY 1) = 1), "
+    "s AS (SELECT player_id, season, season_type, "
+    + ", ".join(f"sum({m}) AS {m}" for m in _MEASURES)
+    + " FROM w GROUP BY 1, 2, 3), "
+    "j AS (SELECT coalesce(s.player_id, t.player_id) AS player_id, "
+    "coalesce(s.season, t.season) AS season, coalesce(s.season_type, t.season_type) AS season_type, "
+    + ", ".join(f"s.{m} AS w_{m}, t.{m} AS t_{m}" for m in _MEASURES)
+    + " FROM s FULL OUTER JOIN player_seasons t ON s.player_id = t.player_id "
+    "AND s.season = t.season AND s.season_type = t.season_type), "
+    "l AS ("
+    + " UNION ALL ".join(
+        f"SELECT player_id, season, season_type, '{m}' AS measure, w_{m} AS weekly_total, "
+        f"t_{m} AS seasonal_total FROM j" for m in _MEASURES)
+    + ") SELECT *, weekly_total - seasonal_total AS difference FROM l "
+    "WHERE weekly_total - seasonal_total IS NULL OR abs(weekly_total - seasonal_total) > 0.01")
