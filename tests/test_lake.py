@@ -142,3 +142,27 @@ def test_lake_inventory_lists_files(spark, data_dir):
     rows = {r.path.split("/")[-1]: r.length for r in PL.lake_inventory(spark, root).collect()}
     on_disk = {n: os.path.getsize(f"{root}/{n}") for n in os.listdir(root)}
     assert rows == on_disk
+
+
+def test_csv_sheet_reader_and_current_season(spark, scratch):
+    import datetime as dt
+
+    from touchback.sources.tables import current_season, read_file
+    # A made-up projection sheet for the test, with a missing value.
+    with open(f"{scratch}/sheet.csv", "w") as fh:
+        fh.write('player,position,points\r\n"Doe, J",QB,#N/A\r\nRoe,RB,120.5\r\n')
+    df = read_file(spark, f"{scratch}/sheet.csv", "csv",
+                   "player string, position string, points double")
+    assert sorted(df.collect(), key=lambda r: r.player) == [("Doe, J", "QB", None),
+                                                            ("Roe", "RB", 120.5)]
+    assert current_season(dt.date(2022, 9, 8)) == 2022
+    assert current_season(dt.date(2023, 2, 1)) == 2022
+    assert current_season(dt.date(2022, 10, 1), literal_rule=True) == 2021
+
+
+def test_load_command_dry_run(spark, data_dir, scratch, capsys):
+    from touchback.load import main
+    main(["--data", "plays", "--source", f"{data_dir}/sf0.001", "--lake", f"{scratch}/lake",
+          "--seasons", "all", "--current-season", "2022", "--dry-run"])
+    assert "write" in capsys.readouterr().out
+    assert not os.path.exists(f"{scratch}/lake")

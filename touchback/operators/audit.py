@@ -31,6 +31,29 @@ def play_check_reason(plays: DataFrame) -> DataFrame:
         .when(c("yardline_100").isNotNull() & ~c("yardline_100").between(1, 99), "bad_yardline")))
 
 
+def regular_season(df: DataFrame) -> DataFrame:
+    """Regular-season rows only."""
+    return df.where(F.col("season_type") == "REG")
+
+
+def at_position(df: DataFrame, position: str) -> DataFrame:
+    """Rows of one position (exact code)."""
+    return df.where(F.col("position") == position)
+
+
+def label_counts(df: DataFrame, col: str) -> DataFrame:
+    """Frequency of each non-NULL value of ``col``."""
+    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n_rows"))
+
+
+def preview(df: DataFrame, n: int = 5, order_by=None, last: bool = False) -> DataFrame:
+    """The first (or last) ``n`` rows in a stated order: a top-n, not a full sort."""
+    if order_by is None:
+        return df.limit(n)
+    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    return df.orderBy(*[c.desc() for c in cols] if last else cols).limit(n)
+
+
 def coverage_by_season(plays: DataFrame) -> DataFrame:
     """Deduplicated plays per season and how many carry wind and temperature."""
     return (dedupe_plays(plays).groupBy("season")

@@ -17,6 +17,10 @@ from touchback.sources.schemas import TABLES
 FIRST_SEASON, LAST_SEASON = 1999, 2022
 
 
+# Text the projection sheets use for a missing value.
+SHEET_MISSING = "#N/A"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -28,6 +32,38 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def read_file(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Scan any file or folder: Parquet, CSV with a header ('#N/A' is missing) or JSON lines."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "csv":
+        return reader.csv(path, header=True, nullValue=SHEET_MISSING, escape='"')
+    if fmt == "json":
+        return reader.json(path)
+    raise ValueError(f"unknown format {fmt!r}")
+
+
+def scenarios_from_rows(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """A scenarios table from entered game states (dicts keyed by scenario column names)."""
+    from touchback.sources.schemas import SCENARIOS
+    return spark.createDataFrame([{f: r.get(f) for f in SCENARIOS.fieldNames()} for r in rows],
+                                 SCENARIOS)
+
+
+def current_season(today=None, literal_rule: bool = False) -> int:
+    """The season in progress on ``today``: this year from September, else last year.
+
+    ``literal_rule`` applies the older rule (this year through September, else
+    last year), kept for compatibility with loads scheduled under it.
+    """
+    import datetime as dt
+    today = today or dt.date.today()
+    if literal_rule:
+        return today.year if today.month <= 9 else today.year - 1
+    return today.year if today.month >= 9 else today.year - 1
+
+
 def season_list(seasons: str | int | Iterable[int]) -> list[int]:
     """``'all'`` is every season of the feed; an int or list selects seasons."""
     if isinstance(seasons, str):
