@@ -1,8 +1,10 @@
 """Lake jobs: refreshes, the incremental season load, silver table, exports, audits.
 
-Each job writes under a fresh folder of the lake root (see
-:func:`touchback.session.fresh_path`) unless given a path, and returns what it
-stored, read back from storage.
+Unless given a path, refreshed tables and the silver table live in a stable
+folder per data root (:func:`touchback.session.keyed_path`), so a rerun
+replaces or skips them; one-off outputs (exports, quarantine, season loads
+into a new lake) get a fresh folder.  Every job returns what it stored, read
+back from storage.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchback.operators import audit as A
-from touchback.session import fresh_path
+from touchback.session import fresh_path, keyed_path
 from touchback.sources import lake as L
 from touchback.sources.tables import read_plays, read_table
 
@@ -28,7 +30,7 @@ def _refresh(spark, root, name, path, prepare=None) -> DataFrame:
     df = read_table(spark, root, name)
     if prepare is not None:
         df = prepare(df)
-    return L.replace_table(df, path or fresh_path(spark, name))
+    return L.replace_table(df, path or keyed_path(spark, name, root))
 
 
 def refresh_player_weeks(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -80,7 +82,7 @@ def plan_play_load(spark: SparkSession, root: str, path: str | None = None, seas
 
 def build_silver_plays(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the silver play table (model columns only) unless it already exists."""
-    return L.build_silver(read_plays(spark, root), path or fresh_path(spark, "silver_plays"))
+    return L.build_silver(read_plays(spark, root), path or keyed_path(spark, "silver_plays", root))
 
 
 def export_report(spark: SparkSession, root: str, path: str | None = None,

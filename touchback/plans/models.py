@@ -7,7 +7,6 @@ data instead of refitting it.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -19,7 +18,7 @@ from touchback.operators import metrics as M
 from touchback.operators import plays as P
 from touchback.operators import splits as S
 from touchback.operators.scenarios import SCENARIO_FEATURE_COLUMNS, scenario_features
-from touchback.session import fresh_path, lake_root, path_exists
+from touchback.session import fresh_path, keyed_path, lake_root, path_exists
 from touchback.sources.lake import TIMESTAMP_FORMAT, append_log
 from touchback.sources.tables import read_plays, read_table
 
@@ -32,8 +31,7 @@ FIT_PARALLELISM = 4
 
 
 def model_path(spark: SparkSession, root: str, name: str) -> str:
-    digest = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{lake_root(spark)}/models/{name}-{digest}"
+    return keyed_path(spark, f"models/{name}", root)
 
 
 def _model_rows(spark, root) -> DataFrame:

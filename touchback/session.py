@@ -8,6 +8,7 @@ elsewhere with the ``touchback.lake.root`` session setting.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -74,6 +75,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{lake_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def keyed_path(spark: SparkSession, name: str, key: str) -> str:
+    """A stable folder under the lake root for table ``name`` built from ``key`` (a data root).
+
+    Reruns on the same data find the same folder (so a refresh replaces it and
+    a write-once table is skipped); different data never share one.
+    """
+    digest = hashlib.md5(key.rstrip("/").encode()).hexdigest()[:12]
+    return f"{lake_root(spark)}/{name}-{digest}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
