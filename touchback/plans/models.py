@@ -22,7 +22,7 @@ from touchback.session import fresh_path, keyed_path, lake_root, path_exists
 from touchback.sources.lake import TIMESTAMP_FORMAT, append_log
 from touchback.sources.tables import read_plays, read_table
 
-# The reference grid: L2 leaf penalty by tree budget, all at depth 5, rate 0.01,
+# The tuning grid: L2 leaf penalty by tree budget, all at depth 5, rate 0.01,
 # gamma 0.25, row sample 0.9 and feature sample 0.75.
 TUNE_GRID = [(2.0, 1000), (2.0, 1125), (4.0, 1000), (4.0, 1125), (6.0, 1000), (6.0, 1125)]
 TUNE_FOLDS = 3
@@ -53,10 +53,9 @@ def train_cover_model(spark: SparkSession, root: str, path: str | None = None) -
     """
     target = path or model_path(spark, root, "cover")
     rows = _written(_model_rows(spark, root), fresh_path(spark, "cover_model_rows"))
-    model = MC.fit_cover_model(rows.where(F.col("set_type") == "train"))
-    model.write().overwrite().save(target)
+    MC.save_model(MC.fit_cover_model(rows.where(F.col("set_type") == "train")), target)
     held = rows.where(F.col("set_type").isin("test", "validation"))
-    return MC.positive_probability(PipelineModel.load(target), held).select(
+    return MC.positive_probability(MC.load_model(target), held).select(
         "game_id", "play_id", "set_type", "cover_prob")
 
 
@@ -65,7 +64,7 @@ def cover_model(spark: SparkSession, root: str) -> PipelineModel:
     target = model_path(spark, root, "cover")
     if not path_exists(spark, f"{target}/metadata"):
         train_cover_model(spark, root, target)
-    return PipelineModel.load(target)
+    return MC.load_model(target)
 
 
 def evaluate_cover_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -123,7 +122,7 @@ def tune_cover_model(spark: SparkSession, root: str, path: str | None = None,
     results = [(i, lam, trees, sum(aucs[i * folds:(i + 1) * folds]) / folds)
                for i, (lam, trees) in enumerate(grid)]
     best = max(results, key=lambda r: (r[3], -r[0]))
-    MC.fit_cover_model(train, settings_of(best[1], best[2])).write().overwrite().save(f"{base}/best_model")
+    MC.save_model(MC.fit_cover_model(train, settings_of(best[1], best[2])), f"{base}/best_model")
     table = spark.createDataFrame(
         [(lam, trees, auc, idx == best[0]) for idx, lam, trees, auc in results],
         "reg_lambda double, n_estimators int, mean_auc double, is_best boolean")
@@ -195,7 +194,7 @@ def train_cover_multiclass(spark: SparkSession, root: str, path: str | None = No
                                      parallelism=FIT_PARALLELISM)
     for k, model in models.items():
         if model is not None:
-            model.write().overwrite().save(f"{base}/model_class_{k}")
+            MC.save_model(model, f"{base}/model_class_{k}")
     scored = MC.class_probabilities(models, rows.where(F.col("set_type") == "test")).select(
         "game_id", "play_id", "home_team", "away_team", "posteam", "cover_class",
         "p_defteam_covers", "p_posteam_covers", "p_push", "predicted_class")
@@ -221,7 +220,7 @@ def train_spread_logistic(spark: SparkSession, root: str, path: str | None = Non
     features = ["score_differential_z", "game_seconds_remaining_z", *onehot]
     rows = _written(rows.withColumns(onehot), f"{base}/rows")
     model = MC.fit_logistic(rows.where(train_flag), features, "home_covered")
-    model.write().overwrite().save(f"{base}/model")
+    MC.save_model(model, f"{base}/model")
     scored = MC.positive_probability(model, rows.where(F.col("set_type") == "test"),
                                      "p_home_covered", features)
     return scored.select("game_id", "play_id", "home_covered", "p_home_covered")
