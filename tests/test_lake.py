@@ -166,3 +166,14 @@ def test_load_command_dry_run(spark, data_dir, scratch, capsys):
           "--seasons", "all", "--current-season", "2022", "--dry-run"])
     assert "write" in capsys.readouterr().out
     assert not os.path.exists(f"{scratch}/lake")
+
+
+def test_load_dataset_refresh_and_unknown(spark, data_dir, scratch):
+    from touchback.plans.lake import load_dataset
+    stored = load_dataset(spark, "rosters", f"{data_dir}/sf0.01", scratch, fmt="parquet")
+    assert dict(stored.dtypes)["birth_date"] == "date"
+    assert stored.count() == read_table(spark, f"{data_dir}/sf0.01", "rosters").count()
+    dry = load_dataset(spark, "win_totals", f"{data_dir}/sf0.01", f"{scratch}/dry", dry_run=True)
+    assert dry.first().n_rows > 0 and not os.path.exists(f"{scratch}/dry")
+    with pytest.raises(ValueError):
+        load_dataset(spark, "officials", f"{data_dir}/sf0.01", scratch)
