@@ -177,3 +177,15 @@ def test_load_dataset_refresh_and_unknown(spark, data_dir, scratch):
     assert dry.first().n_rows > 0 and not os.path.exists(f"{scratch}/dry")
     with pytest.raises(ValueError):
         load_dataset(spark, "officials", f"{data_dir}/sf0.01", scratch)
+
+
+def test_older_exports_read_back(spark, scratch):
+    from touchback.sources.tables import read_file
+    with open(f"{scratch}/old.csv", "w") as fh:
+        fh.write(",season,team\n0,2020,AUR\n1,2021,\n")
+    csv = read_file(spark, f"{scratch}/old.csv", "csv")
+    assert csv.columns == ["season", "team"] and csv.count() == 2
+    with open(f"{scratch}/old.json", "w") as fh:
+        fh.write('[{"season": 2020, "team": "AUR"}, {"season": 2021, "team": null}]')
+    js = read_file(spark, f"{scratch}/old.json", "json", "season int, team string", json_array=True)
+    assert sorted(js.collect()) == [(2020, "AUR"), (2021, None)]

@@ -32,15 +32,21 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def read_file(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """Scan any file or folder: Parquet, CSV with a header ('#N/A' is missing) or JSON lines."""
+def read_file(spark: SparkSession, path: str, fmt: str = "parquet", schema=None,
+              json_array: bool = False) -> DataFrame:
+    """Scan any file or folder: Parquet, CSV with a header ('#N/A' is missing) or JSON.
+
+    A CSV's unnamed leading index column (older exports wrote one) is dropped;
+    ``json_array`` reads files holding one JSON array instead of JSON lines.
+    """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.csv(path, header=True, nullValue=SHEET_MISSING, escape='"')
+        df = reader.csv(path, header=True, nullValue=SHEET_MISSING, escape='"')
+        return df.drop("_c0") if "_c0" in df.columns else df
     if fmt == "json":
-        return reader.json(path)
+        return reader.option("multiLine", json_array).json(path)
     raise ValueError(f"unknown format {fmt!r}")
 
 
