@@ -110,3 +110,13 @@ def test_season_total_mismatches_sql(spark, data_dir, sf):
     root = f"{data_dir}/{sf}"
     assert_same_rows(PL.season_total_mismatches(spark, root),
                      duck_query(root, PL.SEASON_TOTAL_MISMATCHES_SQL))
+
+
+def test_report_tables_are_written(spark, data_dir, scratch):
+    import os
+    root = f"{data_dir}/sf0.01"
+    for job, name in ((PL.player_consistency, "consistency"), (PL.fantasy_valuation, "valuation"),
+                      (PL.winning_roster_counts, "ranks")):
+        out = job(spark, root, f"{scratch}/{name}")
+        assert os.path.exists(f"{scratch}/{name}/_SUCCESS")
+        assert out.count() == spark.read.parquet(f"{scratch}/{name}").count()

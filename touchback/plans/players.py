@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchback.operators import players as PL
 from touchback.operators import valuation as V
+from touchback.session import keyed_path
+from touchback.sources.lake import write_report
 from touchback.sources.tables import read_table
 
 
@@ -13,9 +15,10 @@ def _weekly(spark, root):
     return read_table(spark, root, "player_weeks")
 
 
-def player_consistency(spark: SparkSession, root: str) -> DataFrame:
-    """Mean and sample deviation of fourteen weekly statistics per player-season."""
-    return PL.player_consistency(_weekly(spark, root))
+def player_consistency(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Mean and sample deviation of fourteen weekly statistics per player-season, stored."""
+    return write_report(PL.player_consistency(_weekly(spark, root)),
+                        path or keyed_path(spark, "player_consistency", root))
 
 
 def qualified_players(spark: SparkSession, root: str) -> DataFrame:
@@ -64,9 +67,10 @@ def replacement_levels(spark: SparkSession, root: str) -> DataFrame:
     return V.replacement_levels(read_table(spark, root, "projections"))
 
 
-def fantasy_valuation(spark: SparkSession, root: str) -> DataFrame:
-    """Value over replacement and position rank of every projection."""
-    return V.fantasy_valuation(read_table(spark, root, "projections"))
+def fantasy_valuation(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Value over replacement and position rank of every projection, stored."""
+    return write_report(V.fantasy_valuation(read_table(spark, root, "projections")),
+                        path or keyed_path(spark, "fantasy_valuation", root))
 
 
 def adjusted_projections(spark: SparkSession, root: str) -> DataFrame:
@@ -74,10 +78,11 @@ def adjusted_projections(spark: SparkSession, root: str) -> DataFrame:
     return V.adjusted_projections(read_table(spark, root, "projections"))
 
 
-def winning_roster_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Winning-roster appearances per projected player and the overall rank."""
-    return V.winning_roster_counts(read_table(spark, root, "draft_picks"),
-                                   read_table(spark, root, "projections"))
+def winning_roster_counts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Winning-roster appearances per projected player and the overall rank, stored."""
+    ranks = V.winning_roster_counts(read_table(spark, root, "draft_picks"),
+                                    read_table(spark, root, "projections"))
+    return write_report(ranks, path or keyed_path(spark, "winning_roster_counts", root))
 
 
 _MEASURES = ("completions", "attempts", "passing_yards", "passing_tds", "interceptions",

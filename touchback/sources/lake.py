@@ -88,6 +88,12 @@ def export_table(df: DataFrame, path: str, fmt: str) -> DataFrame:
     return read_written(df.sparkSession, path, fmt, df.schema)
 
 
+def write_report(df: DataFrame, path: str) -> DataFrame:
+    """Store a report table as Parquet at ``path`` (replacing an earlier copy) and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Full refresh: replace the stored table with ``df``; empty input keeps the old table.
 
