@@ -101,6 +101,15 @@ def test_latest_wide_movement_hold(pages):
             .collect()}
     h = hold[("Al Pha", "rec_yards")]
     assert h.p_over == pytest.approx(0.5238095) and h.hold == pytest.approx(0.0476190, abs=1e-7)
+    history = sorted((r.player_name, r.stat, r.over_line, r.over_odds, r.first_seen, r.last_seen,
+                      r.n_captures) for r in PR.player_props_history(entries).collect())
+    t0 = dt.datetime(2022, 9, 1, 12, 0)
+    assert history == [
+        ("Al Pha", "rec_yards", 700.5, -110, t0 + dt.timedelta(days=3),
+         t0 + dt.timedelta(days=3), 1),
+        ("Al Pha", "rec_yards", 775.5, -120, t0, t0, 1),
+        ("Be Ta", "rec_yards", 48.5, 105, t0, t0, 1),
+        ("Be Ta", "receptions", 60.5, 100, t0, t0, 1)]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -121,3 +130,15 @@ def test_jobs_on_saved_pages_agree_with_python(spark, data_dir, sf):
             best[key] = (rank, r)
     assert {(r.player_name, r.stat): r.over_line for r in latest} == \
         {k: v[1].over_line for k, v in best.items()}
+    history = PP.player_props_history(spark, root).collect()
+    quotes = {}
+    for r in entries:
+        key = (r.player_name, r.stat, r.over_line, r.over_odds, r.under_line, r.under_odds)
+        seen = quotes.setdefault(key, [None, None, 0])
+        if r.captured_at is not None:
+            seen[0] = r.captured_at if seen[0] is None else min(seen[0], r.captured_at)
+            seen[1] = r.captured_at if seen[1] is None else max(seen[1], r.captured_at)
+        seen[2] += 1
+    assert {(r.player_name, r.stat, r.over_line, r.over_odds, r.under_line, r.under_odds):
+            [r.first_seen, r.last_seen, r.n_captures] for r in history} == quotes
+    assert len(history) == len(quotes)

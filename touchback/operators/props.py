@@ -128,6 +128,19 @@ def prop_line_movement(entries: DataFrame) -> DataFrame:
         F.col("first.captured_at").alias("first_at"), F.col("last.captured_at").alias("last_at"))
 
 
+def player_props_history(entries: DataFrame) -> DataFrame:
+    """Every distinct quote per player and statistic, with when it was first and last seen.
+
+    A quote is the (over line, over odds, under line, under odds) tuple; a
+    missing value is part of the quote.  One keyed aggregate, partial per task,
+    so a quote repeated on many pages costs one row per task before the shuffle.
+    """
+    keys = ["player_name", "stat", *ENTRY_VALUES]
+    return (entries.groupBy(*keys)
+            .agg(F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"),
+                 F.count("*").alias("n_captures")))
+
+
 def prop_market_hold(latest: DataFrame) -> DataFrame:
     """Implied over/under probabilities and the bookmaker's margin per current prop."""
     p_over = fb.implied_probability("over_odds")

@@ -36,6 +36,11 @@ def prop_line_movement(spark: SparkSession, root: str) -> DataFrame:
     return PR.prop_line_movement(_entries(spark, root))
 
 
+def player_props_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's distinct quotes per statistic with first and last capture, to chart line moves."""
+    return PR.player_props_history(_entries(spark, root))
+
+
 def prop_market_hold(spark: SparkSession, root: str) -> DataFrame:
     """Implied probabilities and bookmaker margin of each current prop."""
     return PR.prop_market_hold(PR.latest_prop_lines(_entries(spark, root)))
