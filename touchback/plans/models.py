@@ -27,7 +27,7 @@ from touchback.sources.tables import read_plays, read_table
 TUNE_GRID = [(2.0, 1000), (2.0, 1125), (4.0, 1000), (4.0, 1125), (6.0, 1000), (6.0, 1125)]
 TUNE_FOLDS = 3
 # Independent model fits submitted to the cluster at the same time.
-FIT_PARALLELISM = 4
+FIT_PARALLELISM = 8
 
 
 def model_path(spark: SparkSession, root: str, name: str) -> str:
