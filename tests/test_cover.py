@@ -18,6 +18,7 @@ CASES = [
     (C.cover_label_counts, C.COVER_LABEL_COUNTS_SQL),
     (C.feature_row_counts, C.FEATURE_ROW_COUNTS_SQL),
     (C.game_timeline, C.GAME_TIMELINE_SQL),
+    (C.dedupe_plays, C.DEDUPE_PLAYS_SQL),
 ]
 
 
