@@ -189,3 +189,16 @@ def test_older_exports_read_back(spark, scratch):
         fh.write('[{"season": 2020, "team": "AUR"}, {"season": 2021, "team": null}]')
     js = read_file(spark, f"{scratch}/old.json", "json", "season int, team string", json_array=True)
     assert sorted(js.collect()) == [(2020, "AUR"), (2021, None)]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (PL.refresh_player_weeks, PL.REFRESH_PLAYER_WEEKS_SQL),
+    (PL.refresh_win_totals, PL.REFRESH_WIN_TOTALS_SQL),
+    (PL.refresh_team_lookup, PL.REFRESH_TEAM_LOOKUP_SQL),
+    (PL.build_silver_plays, PL.BUILD_SILVER_PLAYS_SQL),
+], ids=["player_weeks", "win_totals", "team_lookup", "silver"])
+def test_refreshed_tables_match_sources(spark, data_dir, scratch, sf, job, sql):
+    root = f"{data_dir}/{sf}"
+    for run in range(2):
+        assert_same_rows(job(spark, root, f"{scratch}/table"), duck_query(root, sql))

@@ -140,6 +140,15 @@ def load_dataset(spark: SparkSession, dataset: str, root: str, lake: str, season
 
 
 
+# A refresh stores its input unchanged, so the refreshed tables equal their sources.
+REFRESH_PLAYER_WEEKS_SQL = "SELECT * FROM player_weeks"
+REFRESH_WIN_TOTALS_SQL = "SELECT * FROM win_totals"
+REFRESH_TEAM_LOOKUP_SQL = "SELECT * FROM teams"
+
+# The silver table: every play row, model and scoring columns only.
+BUILD_SILVER_PLAYS_SQL = ("SELECT " + ", ".join(f'"{c}"' for c in L.SILVER_COLUMNS)
+                          + " FROM plays")
+
 INFER_COLUMN_TYPES_SQL = """
 WITH v AS (
   UNPIVOT (SELECT team, position, jersey_number, status, player_name, first_name, last_name,
