@@ -195,9 +195,10 @@ def test_older_exports_read_back(spark, scratch):
 @pytest.mark.parametrize("job,sql", [
     (PL.refresh_player_weeks, PL.REFRESH_PLAYER_WEEKS_SQL),
     (PL.refresh_win_totals, PL.REFRESH_WIN_TOTALS_SQL),
+    (PL.refresh_player_seasons, PL.REFRESH_PLAYER_SEASONS_SQL),
     (PL.refresh_team_lookup, PL.REFRESH_TEAM_LOOKUP_SQL),
     (PL.build_silver_plays, PL.BUILD_SILVER_PLAYS_SQL),
-], ids=["player_weeks", "win_totals", "team_lookup", "silver"])
+], ids=["player_weeks", "win_totals", "player_seasons", "team_lookup", "silver"])
 def test_refreshed_tables_match_sources(spark, data_dir, scratch, sf, job, sql):
     root = f"{data_dir}/{sf}"
     for run in range(2):

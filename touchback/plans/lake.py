@@ -143,6 +143,10 @@ def load_dataset(spark: SparkSession, dataset: str, root: str, lake: str, season
 # A refresh stores its input unchanged, so the refreshed tables equal their sources.
 REFRESH_PLAYER_WEEKS_SQL = "SELECT * FROM player_weeks"
 REFRESH_WIN_TOTALS_SQL = "SELECT * FROM win_totals"
+REFRESH_PLAYER_SEASONS_SQL = ("SELECT * REPLACE ("
+                              + ", ".join(f"CAST({c} AS VARCHAR) AS {c}"
+                                          for c in SEASONAL_TEXT_COLUMNS)
+                              + ") FROM player_seasons")
 REFRESH_TEAM_LOOKUP_SQL = "SELECT * FROM teams"
 
 # The silver table: every play row, model and scoring columns only.
