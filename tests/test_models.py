@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import pytest
+from conftest import assert_same_rows, duck_query
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from touchback.functions import football as fb
 from touchback.operators import metrics as M
 from touchback.operators import plays as P
 from touchback.operators.scenarios import scenario_features
@@ -100,6 +102,13 @@ def test_scenario_feature_example(spark):
     assert got[9].game_seconds_remaining is None and got[9].posteam_is_home == 0
 
 
+def test_clock_text_must_match_whole(spark):
+    texts = ["15:00", "0:07", "7:45\n", " 7:45", "7:60", "7:5x", "", None, "123:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.s for r in df.select(fb.clock_seconds("t").alias("s")).collect()]
+    assert got == [900, 7, None, None, None, None, None, None, 7380]
+
+
 def test_score_scenarios_and_log(spark, root, scratch):
     scored = PM.score_scenarios(spark, root).collect()
     n = spark.read.parquet(f"{root}/scenarios.parquet").count()
@@ -158,3 +167,10 @@ def test_logistic_baseline_is_the_l2_optimum(spark, root, scratch):
     expected = 1 / (1 + np.exp(-xt @ w))
     assert len(test) == len(out)
     assert np.abs(expected - test.p_home_covered.to_numpy()).max() < 1e-6
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_scenario_features_match_sql(spark, data_dir, sf):
+    root = f"{data_dir}/{sf}"
+    assert_same_rows(PM.scenario_features_job(spark, root),
+                     duck_query(root, PM.SCENARIO_FEATURES_SQL))

@@ -110,7 +110,8 @@ def season_of(date) -> Column:
 def clock_seconds(clock_text) -> Column:
     """``m:ss`` quarter clock to seconds; empty or malformed text gives NULL."""
     text = _c(clock_text)
-    ok = text.rlike(r"^[0-9]+:[0-5][0-9]$")
+    # \z, not $: Java's $ also matches before a trailing line break
+    ok = text.rlike(r"^[0-9]+:[0-5][0-9]\z")
     minutes = F.regexp_extract(text, r"^([0-9]+):", 1).try_cast("int")
     seconds = F.regexp_extract(text, r":([0-9]{2})$", 1).try_cast("int")
     return F.when(ok, minutes * 60 + seconds).cast("int")

@@ -162,6 +162,40 @@ def scenario_features_job(spark: SparkSession, root: str) -> DataFrame:
         *SCENARIO_FEATURE_COLUMNS)
 
 
+# Scenario features: the offence's side from posteam, clock from 'm:ss' text,
+# score and timeouts from that side, and the play features' decay terms.
+SCENARIO_FEATURES_SQL = """
+WITH s AS (
+  SELECT *,
+         CASE WHEN posteam = home_team THEN 1 ELSE 0 END AS is_home,
+         CASE WHEN regexp_full_match(clock_time, '[0-9]+:[0-5][0-9]')
+              THEN TRY_CAST(split_part(clock_time, ':', 1) AS INTEGER) * 60
+                   + CAST(split_part(clock_time, ':', 2) AS INTEGER) END AS clock
+  FROM scenarios
+), g AS (
+  SELECT *, CAST((4 - qtr) * 900 + clock AS INTEGER) AS gsr,
+         CASE WHEN is_home = 1 THEN home_score - away_score
+              ELSE away_score - home_score END AS diff
+  FROM s
+)
+SELECT request_id,
+       is_home AS posteam_is_home,
+       gsr AS game_seconds_remaining,
+       CAST(CASE WHEN qtr < 3 THEN gsr - 1800 ELSE gsr END AS INTEGER) AS half_seconds_remaining,
+       CAST(diff AS INTEGER) AS score_differential,
+       CAST(CASE WHEN is_home = 1 THEN home_timeouts_remaining
+                 ELSE away_timeouts_remaining END AS INTEGER) AS posteam_timeouts_remaining,
+       CAST(CASE WHEN is_home = 1 THEN away_timeouts_remaining
+                 ELSE home_timeouts_remaining END AS INTEGER) AS defteam_timeouts_remaining,
+       CASE WHEN is_home = 1 THEN away_spread ELSE -away_spread END
+         * exp(-4 * (3600 - gsr) / 3600.0) AS spread_time,
+       diff / exp(-4 * (3600 - gsr) / 3600.0) AS diff_time_ratio,
+       CAST(CASE WHEN is_home = 1 THEN diff - away_spread
+                 ELSE diff + away_spread END AS DOUBLE) AS spread_line_differential
+FROM g
+"""
+
+
 def log_predictions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Append each scored request and its result to the prediction log; return this run's rows."""
     requests = read_table(spark, root, "scenarios")
