@@ -203,3 +203,9 @@ def test_refreshed_tables_match_sources(spark, data_dir, scratch, sf, job, sql):
     root = f"{data_dir}/{sf}"
     for run in range(2):
         assert_same_rows(job(spark, root, f"{scratch}/table"), duck_query(root, sql))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_profile_matches_sql(spark, data_dir, sf):
+    root = f"{data_dir}/{sf}"
+    assert_same_rows(PL.profile_columns(spark, root), duck_query(root, PL.PROFILE_COLUMNS_SQL))

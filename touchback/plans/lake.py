@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchback.operators import audit as A
 from touchback.session import fresh_path, keyed_path
 from touchback.sources import lake as L
+from touchback.sources.schemas import ROSTERS
 from touchback.sources.tables import read_plays, read_table
 
 # Roster columns that hold names or codes and are never converted.
@@ -153,6 +155,40 @@ REFRESH_TEAM_LOOKUP_SQL = "SELECT * FROM teams"
 BUILD_SILVER_PLAYS_SQL = ("SELECT " + ", ".join(f'"{c}"' for c in L.SILVER_COLUMNS)
                           + " FROM plays")
 
+def _profile_sql(schema: T.StructType, table: str) -> str:
+    """Column profile of ``table`` in SQL: numeric columns by ``schema`` type, the rest as text."""
+    numeric = [f.name for f in schema.fields
+               if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType,
+                                          T.ShortType))]
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    num_sel = ", ".join(f'CAST("{c}" AS DOUBLE) AS "{c}"' for c in numeric)
+    txt_sel = ", ".join(f'"{c}"' for c in text)
+    num_in = ", ".join(f'"{c}"' for c in numeric)
+    return f"""
+WITH num_wide AS (SELECT {num_sel} FROM {table}),
+txt_wide AS (SELECT {txt_sel} FROM {table}),
+num AS (SELECT * FROM num_wide UNPIVOT INCLUDE NULLS (v FOR column_name IN ({num_in}))),
+txt AS (SELECT * FROM txt_wide UNPIVOT INCLUDE NULLS (value FOR column_name IN ({txt_sel}))),
+counts AS (
+  SELECT column_name, value, count(*) AS cnt FROM txt GROUP BY column_name, value
+)
+SELECT column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50,
+       quantile_cont(v, 0.75) AS q75, max(v) AS max,
+       CAST(NULL AS BIGINT) AS n_unique, CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq
+FROM num GROUP BY column_name
+UNION ALL
+SELECT column_name, CAST(coalesce(sum(cnt) FILTER (WHERE value IS NOT NULL), 0) AS BIGINT),
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       count(value),
+       first(value ORDER BY cnt DESC, value) FILTER (WHERE value IS NOT NULL),
+       max(cnt) FILTER (WHERE value IS NOT NULL)
+FROM counts GROUP BY column_name
+"""
+
+
+PROFILE_COLUMNS_SQL = _profile_sql(ROSTERS, "rosters")
+
 INFER_COLUMN_TYPES_SQL = """
 WITH v AS (
   UNPIVOT (SELECT team, position, jersey_number, status, player_name, first_name, last_name,
