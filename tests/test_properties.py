@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -56,3 +57,24 @@ def test_split_depends_only_on_key(spark, keys, parts):
     sub = {r.game_id: r.set_type for r in S.split_games(df.limit(len(keys) // 2 + 1)).collect()}
     assert once == again
     assert all(once[k] == v for k, v in sub.items())
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from touchback.operators.joins import exact_quantiles
+    rng = np.random.default_rng(3)
+    rows = [("hot", float(v)) for v in rng.integers(0, 50, 3000)]  # one group holds most rows
+    rows += [("wide", float(v)) for v in rng.normal(size=400)]
+    rows += [("one", 7.0), ("pair", 1.0), ("pair", 4.0), ("nulls", None), ("nulls", 2.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = (0.0, 0.25, 0.5, 0.75, 1.0)
+    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, "g", "v", probs, 7).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    want = {(g, q): float(np.percentile(vs, q * 100)) for g, vs in groups.items() for q in probs}
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        assert got[key] == pytest.approx(value, abs=1e-9), key

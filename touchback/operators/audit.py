@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchback.operators.joins import exact_quantiles
 from touchback.operators.plays import dedupe_plays
 
 # Shape of a feed game id: season, week, away and home codes, optional serial.
@@ -141,7 +142,9 @@ def as_strings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: counts, moments and quartiles for numbers; distinct, top for text.
 
-    The numeric part is one aggregate over all numeric columns.  The text part
+    The numeric part is one aggregate over all numeric columns, with exact
+    quartiles from :func:`exact_quantiles` (ranked through range partitions,
+    so a column's values are never sorted in one task).  The text part
     unpivots the text columns to (column, value) rows, counts each distinct
     value with a partial aggregate and then picks the top value per column, so
     no column's values are ever gathered in one place.
@@ -158,10 +161,15 @@ def profile_columns(df: DataFrame) -> DataFrame:
             aggs.append(F.struct(
                 F.lit(name).alias("column_name"), F.count(x).alias("n"),
                 F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-                F.min(x).alias("min"), F.percentile(x, 0.25).alias("q25"),
-                F.percentile(x, 0.5).alias("q50"), F.percentile(x, 0.75).alias("q75"),
-                F.max(x).alias("max")).alias(name))
+                F.min(x).alias("min"), F.max(x).alias("max")).alias(name))
         num = df.agg(*aggs).select(F.inline(F.array(*numeric)))
+        long = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+            for c in numeric])))
+        quartiles = exact_quantiles(long, "column_name", "value", (0.25, 0.5, 0.75)).groupBy(
+            "column_name").agg(*[F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(name)
+                                 for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+        num = num.join(quartiles, "column_name", "left")
         parts.append(num.select(
             "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max",
             F.lit(None).cast("bigint").alias("n_unique"), F.lit(None).cast("string").alias("top"),
