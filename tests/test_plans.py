@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from touchback.plans import cover, evaluation, games, players, props
+from touchback.plans import cover, evaluation, games, lake, players, props
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "MapInArrow", "PythonUDF")
@@ -16,7 +16,8 @@ JOBS = [cover.cover_features, cover.cover_rate_by_quarter, cover.feature_row_cou
         players.player_consistency, players.top_fantasy_weeks, players.fantasy_valuation,
         players.winning_roster_counts, players.season_total_mismatches,
         evaluation.cover_roc_auc, evaluation.cover_pr_auc, evaluation.one_hot_encode,
-        evaluation.down_dummies, evaluation.classification_report]
+        evaluation.down_dummies, evaluation.classification_report, cover.dedupe_plays,
+        lake.profile_columns]
 
 
 def _plan(df) -> str:
