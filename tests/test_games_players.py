@@ -58,6 +58,27 @@ def test_approx_distinct_within_bound(spark, data_dir, sf):
             assert abs(row.approx_players - rec.approx_players) <= 0.05 * rec.approx_players
 
 
+def test_approx_distinct_small_groups_exact_large_within_bound(spark):
+    import random
+    from touchback.operators import players as OP
+    rng = random.Random(5)
+    rows, exact = [], {}
+    for team in range(400):
+        k = rng.randint(1, 150) if team < 390 else rng.randint(1000, 20000)
+        ids = {f"00-{rng.randrange(10**7):07d}" for _ in range(k)}
+        exact[team] = len(ids)
+        rows += [(2020, f"T{team}", i) for i in ids for _ in range(rng.randint(1, 2))]
+    rows.append((2020, "T0", None))
+    df = spark.createDataFrame(rows, "season int, recent_team string, player_id string")
+    got = {int(r.recent_team[1:]): r.approx_players
+           for r in OP.approx_distinct_players(df).collect()}
+    for team, n in exact.items():
+        if n < 100:
+            assert got[team] == n, team
+        else:
+            assert abs(got[team] - n) <= 0.05 * n, team
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_approx_quantiles_rank_error(spark, data_dir, sf):
     root = f"{data_dir}/{sf}"
