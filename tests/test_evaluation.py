@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from conftest import assert_same_rows, duck_query
+from pyspark.sql import functions as F
 
 from touchback.operators import metrics as M
 from touchback.operators import splits as S
@@ -107,3 +108,14 @@ def test_holdout_and_row_split(spark, data_dir):
     rows = E.split_rows(spark, root).collect()
     share = sum(r.set_type == "test" for r in rows) / len(rows)
     assert len(rows) < 10_000 or abs(share - 0.2) <= 0.02
+
+
+def test_category_lists_over_their_bound_raise(spark):
+    df = spark.createDataFrame([(i, f"c{i % 3}", float(1 + i % 4)) for i in range(12)],
+                               "id bigint, cat string, down double")
+    with pytest.raises(ValueError, match="more than 2 training categories"):
+        S.one_hot_long(df, ["id"], ["cat"], F.lit(True), max_categories=2)
+    assert S.one_hot_long(df, ["id"], ["cat"], F.lit(True), max_categories=3).count() == 36
+    with pytest.raises(ValueError, match="more than 3 down levels"):
+        S.down_dummies(df, keys=("id",), max_levels=3)
+    assert S.down_dummies(df, keys=("id",), max_levels=4).count() == 36

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchback.functions import football as fb
-from touchback.operators.joins import bounded_broadcast, fits_in
+from touchback.operators.joins import bounded_broadcast, collect_bounded
 from touchback.operators.plays import dedupe_plays
 
 FIRST_VALIDATION_SEASON = 2021
@@ -97,15 +97,14 @@ def one_hot_long(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     """Indicators per row, column and training category, in long form.
 
     Categories are the distinct non-NULL training values of each column
-    (exact text), read back to the driver after a size check; every row then
+    (exact text), read back to the driver in one size-checked job; every row then
     emits its indicators in one narrow projection.  Unseen or NULL values give
     0 for every category.
     """
     categories = (_long(df.where(train), [], columns).where(F.col("value").isNotNull())
                   .select("column_name", "value").distinct())
-    if not fits_in(categories, max_categories):
-        raise ValueError(f"more than {max_categories} training categories")
-    learned = sorted((r["column_name"], r["value"]) for r in categories.collect())
+    learned = sorted((r["column_name"], r["value"])
+                     for r in collect_bounded(categories, max_categories, "training categories"))
     if not learned:
         return df.sparkSession.createDataFrame([], df.select(*keys).schema.add(
             "column_name", "string").add("category", "string").add("indicator", "int"))
@@ -140,9 +139,7 @@ def down_dummies(rows: DataFrame, keys: Sequence[str] = ("game_id", "play_id"),
     labelled = rows.where(F.col("down").isNotNull()).select(
         *keys, F.concat(F.lit("down_"), F.col("down").cast("int").cast("string")).alias("label"))
     levels = labelled.select("label").distinct()
-    if not fits_in(levels, max_levels):
-        raise ValueError(f"more than {max_levels} down levels")
-    kept = sorted(r["label"] for r in levels.collect())[1:]
+    kept = sorted(r["label"] for r in collect_bounded(levels, max_levels, "down levels"))[1:]
     if not kept:
         return labelled.sparkSession.createDataFrame(
             [], labelled.select(*keys).schema.add("level", "string").add("indicator", "int"))
