@@ -101,7 +101,6 @@ def test_game_split_properties(spark, data_dir):
 def test_holdout_and_row_split(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     held = E.holdout_split(spark, root)
-    from pyspark.sql import functions as F
     per_game = held.groupBy("game_id").agg(F.count_distinct("set_type")).collect()
     assert all(r[1] == 1 for r in per_game)
     assert held.where("(season >= 2021) != (set_type = 'validation')").count() == 0
