@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchback.llm import language_id, token_counts, toxicity
+from touchback.llm import language_id, minhash, substring_dedup, token_counts, toxicity
 from touchback.llm.sampling import held_out
 
 
@@ -36,3 +36,14 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document for the tokenizer in ``TOKENIZER_DIR``."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_counts.count_tokens(_read(spark, root, "documents"), path)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once words in repeated 20-word windows are removed."""
+    left = substring_dedup.remove_repeated_windows(_read(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents: 85 % of their three-word shingles in common."""
+    return minhash.duplicate_groups(_read(spark, root, "documents"), shingle=3, percent=85)

@@ -59,13 +59,9 @@ class Rolling:
         self.sums = np.zeros(len(symbols) + 1, np.uint64)
         np.cumsum(symbols * up[:len(symbols)], out=self.sums[1:])
 
-    def hash(self, start: np.ndarray, end: np.ndarray, shift: int = 0) -> np.ndarray:
-        """Hash of ``symbols[start:end]``; ``shift`` places them that much further left.
-
-        ``hash(a, i) + hash(i + 1, b, shift)`` terms therefore add up to the hash of a range with
-        one symbol left out; see ``without``.
-        """
-        return (self.sums[end] - self.sums[start]) * self.down[start + shift]
+    def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of ``symbols[start:end]``."""
+        return (self.sums[end] - self.sums[start]) * self.down[start]
 
     def without(self, start: np.ndarray, end: np.ndarray, gone: np.ndarray) -> np.ndarray:
         """Hash of ``symbols[start:end]`` with the symbol at ``gone`` deleted."""
@@ -127,3 +123,23 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, "right")) - 1)
         yield row, stop, data[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row]
         row = stop
+
+
+def keep_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by single blanks."""
+    out = words.data.copy()
+    inside = np.zeros(len(out) + 1, np.int8)
+    start, end = words.start[keep], words.end[keep]
+    np.add.at(inside, start, 1)
+    np.add.at(inside, end, -1)
+    taken = np.cumsum(inside[:-1]) > 0
+    # A blank after each kept word but the last kept one of its text.
+    last = np.r_[0, np.cumsum(keep)][words.first]
+    blank = np.ones(len(start), bool)
+    blank[last[1:][np.diff(last) > 0] - 1] = False
+    out[end[blank]] = 32
+    taken[end[blank]] = True
+    bounds = np.r_[0, np.cumsum(taken)][words.bounds]
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [
+        None, pa.py_buffer(bounds.astype(np.int64).tobytes()), pa.py_buffer(out[taken].tobytes())
+    ]).cast(pa.string())
