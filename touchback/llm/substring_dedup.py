@@ -147,8 +147,8 @@ def copied_windows(documents: DataFrame) -> DataFrame:
     """
     kind = documents.schema["doc"].dataType.simpleString()
     runs = (documents.filter("doc is not null")
-            .mapInArrow(_list_runs, f"minimiser long, doc {kind}, first int, size int"))
-    repeated = runs.groupBy("minimiser").agg(F.count("*").alias("copies")).filter("copies > 1")
+            .mapInArrow(_list_runs, f"minimiser long, doc {kind}, first int, size int, times int"))
+    repeated = runs.groupBy("minimiser").agg(F.sum("times").alias("copies")).filter("copies > 1")
     part = F.when(F.col("copies") > RUNS_PER_TASK, 1 + F.pmod(
         F.xxhash64("doc"), F.ceil(F.col("copies") / RUNS_PER_TASK))).otherwise(0).cast("int")
     listed = (runs.join(repeated, "minimiser")
