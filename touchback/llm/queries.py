@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchback.llm import language_id, minhash, substring_dedup, token_counts, toxicity
+from touchback.llm import (
+    decontamination, imatch, language_id, line_dedup, minhash, mixture, substring_dedup, token_counts, toxicity,
+)
 from touchback.llm.sampling import held_out
 
 
@@ -47,3 +53,56 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents: 85 % of their three-word shingles in common."""
     return minhash.duplicate_groups(_read(spark, root, "documents"), shingle=3, percent=85)
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats or nearly repeats."""
+    return line_dedup.remove_repeated_lines(_read(spark, root, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and how it holds up when half the text is replaced.
+
+    The edited text has its last half replaced by the start of the next document.
+    """
+    documents = _read(spark, root, "documents")
+    band = imatch.frequency_band(documents)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = None  # the last row of the batch before, whose successor comes now
+        for batch in batches:
+            prints = imatch.fingerprints(batch["text"], band)
+            rows = list(zip(*(batch[c].to_pylist() for c in ("range", "key", "text", "extra")), strict=True))
+            if left:
+                rows, prints = [left[0], *rows], np.concatenate([left[1], prints])
+            if not rows:
+                continue
+            left = rows[-1], prints[-1:]
+            at = [i for i, row in enumerate(rows[:-1]) if not row[3]]
+            edited = [rows[i][2][:len(rows[i][2]) - len(rows[i][2]) // 2]
+                      + rows[i + 1][2][:len(rows[i][2]) // 2] for i in at]
+            changed = imatch.fingerprints(pa.array(edited, pa.string()), band)
+            yield pa.record_batch({
+                "doc_id": pa.array([rows[i][1] for i in at], pa.int64()),
+                "n_chars": pa.array([len(rows[i][2]) for i in at], pa.int64()),
+                "edited_sha256": pa.array([hashlib.sha256(x.encode()).hexdigest() for x in edited], pa.string()),
+                "fingerprint": pa.array(imatch.to_text(prints[at]), pa.string()),
+                "edited_fingerprint": pa.array(imatch.to_text(changed), pa.string()),
+                "near_edited": pa.array(imatch.likeness(prints[at], changed), pa.float64()),
+                "near_next": pa.array(imatch.likeness(prints[at], prints[[i + 1 for i in at]]), pa.float64())})
+
+    return imatch.with_next(documents).mapInArrow(
+        compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+                 "edited_fingerprint string, near_edited double, near_next double")
+
+
+def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Half of the corpus, sampled so that sources, languages and topics are more even."""
+    mixed = mixture.mix_sources(_read(spark, root, "documents"))
+    return mixed.select("doc_id", "source", "lang", F.col("_topic").alias("topic"),
+                        F.col("_tokens").alias("n_words"), F.col("_probability").alias("probability"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or as a paraphrase."""
+    return decontamination.find_contamination(_read(spark, root, "documents"), _read(spark, root, "benchmark"))

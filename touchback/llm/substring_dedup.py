@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from touchback.llm.words import Words, keep_words, mix, slices, split_words
 
 WINDOW = 20
-GROUP = 8  # words in the groups whose hashes compete to be the minimiser
+GROUP = 6  # words in the groups whose hashes compete to be the minimiser
 # A minimiser with more runs than this is first dealt over several tasks.
 RUNS_PER_TASK = 2000
 # Windows of a run; longer stretches (one word repeated for pages) are cut, which loses none.
@@ -160,9 +160,11 @@ def copied_windows(documents: DataFrame) -> DataFrame:
     packed = documents.join(listed, "doc", "left").select("doc", "text", "runs").mapInArrow(_pack_runs, shape)
     dealt = packed.repartition("minimiser", "part").sortWithinPartitions(*order).mapInArrow(_mark_copies, shape)
     settled = F.when(F.col("words").isNull(), F.xxhash64("doc")).otherwise(F.col("minimiser"))
-    return (dealt.withColumn("part", F.lit(0)).repartition(settled).sortWithinPartitions(*order)
+    copies = F.instr(F.hex("copied"), "01") > 0
+    return (dealt.filter(copies | F.col("words").isNotNull())
+            .withColumn("part", F.lit(0)).repartition(settled).sortWithinPartitions(*order)
             .mapInArrow(_mark_copies, shape)
-            .filter(F.instr(F.hex("copied"), "01") > 0).select("doc", "first", "size", "copied"))
+            .filter(copies).select("doc", "first", "size", "copied"))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -201,3 +201,13 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon, threshold: float = 0.
     kind = rows.schema["key"].dataType.simpleString()
     return (rows.mapInArrow(score, f"key {kind}, score double").select(
         F.col("key").alias(key), "score", (F.col("score") >= threshold).cast("int").alias("predicted")))
+
+
+def remove_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float = 0.3,
+                 text: str = "text") -> DataFrame:
+    """The documents, with all their columns, that score below ``threshold``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([lexicon.score(x.as_py()) < threshold for x in batch[text]], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
