@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 from touchback.llm.words import Words, slices, split_words
 
 BLOCK = 16
-RANK = 48
-LEAST_COSINE = 0.5
-LEAST_COVER = 0.3  # of an item's latent weight that a passage must show
+RANK = 128
+# Terms in a larger share of all blocks than this tell passages apart too little to have a weight;
+# in a small corpus a share means little, so it takes this many blocks as well.
+COMMON, COMMON_BLOCKS = 0.005, 100
+LEAST_COSINE = 0.4
+LEAST_COVER = 0.4  # of an item's latent weight that a passage must show
+ITEMS_AT_ONCE = 2000  # looked up together, which bounds memory
 COPIED, PARAPHRASED = 0.75, 0.5  # shares of an item's words found in order; the lower needs the answer
 
 
@@ -66,7 +70,7 @@ def passages(blocks: np.ndarray, sums: np.ndarray) -> np.ndarray:
 
 
 def block_sums(block: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    out = np.zeros((n, *values.shape[1:]))
+    out = np.zeros((n, *values.shape[1:]), values.dtype)
     if len(block):
         starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
         out[block[starts]] = np.add.reduceat(values, starts)
@@ -74,7 +78,7 @@ def block_sums(block: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 
 def term_weights(texts: DataFrame, items: Items) -> np.ndarray:
-    """Inverse frequency of each vocabulary term over all blocks of the corpus."""
+    """Inverse frequency of each vocabulary term over all blocks of the corpus; 0 for common terms."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, total = np.zeros(len(items.vocabulary) + 1, np.int64), 0
         for batch in batches:
@@ -89,7 +93,7 @@ def term_weights(texts: DataFrame, items: Items) -> np.ndarray:
     counts = texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).toPandas()
     n = np.zeros(len(items.vocabulary) + 1)
     n[counts.iloc[:, 0]] = counts.iloc[:, 1]
-    return np.log((1 + n[-1]) / (1 + n[:-1]))
+    return np.where(n[:-1] > max(COMMON_BLOCKS, COMMON * n[-1]), 0, np.log((2 + n[-1]) / (1 + n[:-1])))
 
 
 def latent_space(texts: DataFrame, weights: np.ndarray, items: Items, rank: int = RANK) -> np.ndarray:
@@ -151,6 +155,16 @@ def _places(words: np.ndarray) -> dict[int, int]:
     return places
 
 
+def _nearest(vectors: np.ndarray, latent: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """Candidate pairs of passages and items, with their cosine."""
+    own = np.maximum(1e-9, np.linalg.norm(vectors, axis=1))[:, None]
+    for first in range(0, len(latent), ITEMS_AT_ONCE):
+        size = lengths[first:first + ITEMS_AT_ONCE]
+        product = vectors @ latent[first:first + ITEMS_AT_ONCE].T
+        for at, i in zip(*np.nonzero(product >= np.maximum(LEAST_COVER * size**2, LEAST_COSINE * own * size)), strict=True):
+            yield int(at), first + int(i), float(product[at, i] / (own[at, 0] * size[i]))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
                        item_text: str = "text", item_key: str = "item_id") -> DataFrame:
     """Pairs of documents and benchmark items they hold, whole or as a paraphrase.
@@ -168,6 +182,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
         return documents.sparkSession.createDataFrame([], shape).withColumnsRenamed(names)
     weights = term_weights(rows.select("text"), items)
     space = latent_space(rows.select("text"), weights, items) * weights[:, None]
+    space = space.astype(np.float32)
     latent = np.stack([space[np.searchsorted(items.vocabulary, w)].sum(0) for w in items.words])
     lengths = np.maximum(1e-9, np.linalg.norm(latent, axis=1))
 
@@ -180,9 +195,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
                 words = split_words(data, bounds, lower=True)
                 blocks, block, term = known_terms(words, items.vocabulary)
                 vectors = passages(blocks, block_sums(block, space[term], blocks[-1]))
-                product = vectors @ latent.T
-                cosine = product / (np.maximum(1e-9, np.linalg.norm(vectors, axis=1))[:, None] * lengths)
-                for at, i in zip(*np.nonzero((cosine >= LEAST_COSINE) & (product >= LEAST_COVER * lengths**2)), strict=True):
+                for at, i, cosine in _nearest(vectors, latent, lengths):
                     own = int(np.searchsorted(blocks, at, "right")) - 1
                     size = len(items.words[i])
                     start = words.first[own] + (at - blocks[own]) * BLOCK
@@ -195,7 +208,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
                     answer = common_subsequence(answers[i], ending, near) == ending
                     if common >= COPIED or answer:
                         pair = row + own, int(i)
-                        found[pair] = max(found.get(pair, (0.0, 0.0, False)), (float(cosine[at, i]), common, answer),
+                        found[pair] = max(found.get(pair, (0.0, 0.0, False)), (cosine, common, answer),
                                           key=lambda x: (x[1], x[2], x[0]))
             yield pa.record_batch({
                 "doc": batch["doc"].take(pa.array([d for d, _ in found], pa.int64())),

@@ -140,7 +140,7 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     lines = rows.filter("doc is not null").mapInArrow(
         _list_lines, f"doc {kind}, line int, hash long, " + ", ".join(f"{n} long" for n in names))
     place = F.struct("doc", "line")
-    first = lines.groupBy("hash").agg(F.min(place).alias("first"), *[F.min(n).alias(n) for n in names])
+    first = lines.groupBy("hash").agg(F.min(place).alias("first"), *[F.min(n).alias(n) for n in names]).checkpoint()
 
     keyed = first.select("first", F.explode(F.array_distinct(F.array(*names))).alias("half")).filter("half is not null")
     shared = keyed.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1")
