@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from touchback.llm.words import Words, slices, split_words
 
 BLOCK = 16
-RANK = 128
+RANK = 96
 # Terms in a larger share of all blocks than this tell passages apart too little to have a weight;
 # in a small corpus a share means little, so it takes this many blocks as well.
 COMMON, COMMON_BLOCKS = 0.005, 100
-LEAST_COSINE = 0.4
-LEAST_COVER = 0.4  # of an item's latent weight that a passage must show
+LEAST_COSINE = 0.35
+LEAST_COVER = 0.35  # of an item's latent weight that a passage must show
 ITEMS_AT_ONCE = 2000  # looked up together, which bounds memory
 COPIED, PARAPHRASED = 0.75, 0.5  # shares of an item's words found in order; the lower needs the answer
 
@@ -109,7 +109,7 @@ def latent_space(texts: DataFrame, weights: np.ndarray, items: Items, rank: int
     names = [f"y{i}" for i in range(width)]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, weighted = np.zeros((size, width)), random * weights[:, None]
+        total, weighted = np.zeros((size, width)), (random * weights[:, None]).astype(np.float32)
         for batch in batches:
             for _, _, data, bounds in slices(batch["text"]):
                 blocks, block, term = known_terms(split_words(data, bounds, lower=True), items.vocabulary)
@@ -117,7 +117,7 @@ def latent_space(texts: DataFrame, weights: np.ndarray, items: Items, rank: int
                     continue
                 product = passages(blocks, block_sums(block, weighted[term], blocks[-1]))
                 length = passages(blocks, block_sums(block, weights[term]**2, blocks[-1]))
-                product /= np.maximum(1e-9, length)[:, None]
+                product /= np.maximum(1e-9, length)[:, None].astype(np.float32)
                 both = product.copy()  # each block is in its own passage and in the one before
                 both[1:] += np.where(np.isin(np.arange(1, len(both)), blocks)[:, None], 0, product[:-1])
                 order = np.argsort(term, kind="stable")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchback.llm.words import Rolling, Words, mix, slices, split_words
-from touchback.session import checkpoint_root
+from touchback.llm.tables import stored
 
 # Shorter lines (brackets, headings, dates) repeat by nature and stay.
 LEAST_WORDS = 5
@@ -133,22 +133,22 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     row per document: key, ``text`` without those lines and ``n_removed``.  A null text stays null.
     Keys should be unique; repeated rows count as one document, rows without a key stay whole.
     """
-    checkpoint_root(documents.sparkSession)
     rows = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
     names = [f"half{i}" for i in range(4)]
     lines = rows.filter("doc is not null").mapInArrow(
         _list_lines, f"doc {kind}, line int, hash long, " + ", ".join(f"{n} long" for n in names))
     place = F.struct("doc", "line")
-    first = lines.groupBy("hash").agg(F.min(place).alias("first"), *[F.min(n).alias(n) for n in names]).checkpoint()
+    first = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), *[F.min(n).alias(n) for n in names]),
+                   "distinct-lines")
 
     keyed = first.select("first", F.explode(F.array_distinct(F.array(*names))).alias("half")).filter("half is not null")
     shared = keyed.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1")
     listed = (keyed.join(shared, "half", "left_semi").select("first.*").groupBy("doc")
               .agg(F.collect_set("line").alias("lines")))
     # Left joins on both occasions, so that the texts are shuffled once.
-    picked = (rows.join(listed, "doc", "left").select("doc", "text", "lines")
-              .mapInArrow(_pick_lines, f"doc {kind}, line int, words string").checkpoint())
+    picked = stored(rows.join(listed, "doc", "left").select("doc", "text", "lines")
+                    .mapInArrow(_pick_lines, f"doc {kind}, line int, words string"), "compared-lines")
     expanded = picked.mapInArrow(_expand, f"variant long, doc {kind}, line int")
     earliest = (expanded.groupBy("variant").agg(F.min(place).alias("other"), F.count("*").alias("n"))
                 .filter("n > 1").drop("n"))
