@@ -57,7 +57,7 @@ def test_repeated_windows_match_brute_force(spark, texts, monkeypatch):
 def test_near_duplicates_match_brute_force(spark, texts, monkeypatch):
     sets = {}
     for i, text in texts:
-        words = [w.lower() for w in WORD.findall(text or "")]
+        words = (text or "").encode().lower().split()  # bytes: A-Z only
         sets[i] = {tuple(words[a:a + 3]) for a in range(len(words) - 2)} or ({tuple(words)} if words else set())
     root = {i: i for i in sets}
     for i in sets:
