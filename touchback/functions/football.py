@@ -114,7 +114,7 @@ def clock_seconds(clock_text) -> Column:
     ok = text.rlike(r"^[0-9]+:[0-5][0-9]\z")
     minutes = F.regexp_extract(text, r"^([0-9]+):", 1).try_cast("int")
     seconds = F.regexp_extract(text, r":([0-9]{2})$", 1).try_cast("int")
-    return F.when(ok, minutes * 60 + seconds).cast("int")
+    return F.when(ok, minutes.cast("long") * 60 + seconds).try_cast("int")
 
 
 def game_seconds_remaining(qtr, clock) -> Column:

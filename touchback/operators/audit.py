@@ -12,9 +12,9 @@ from touchback.operators.joins import exact_quantiles
 from touchback.operators.plays import dedupe_plays
 
 # Shape of a feed game id: season, week, away and home codes, optional serial.
-GAME_ID_PATTERN = r"^[0-9]{4}_[0-9]{2}_[A-Z]{2,3}_[A-Z]{2,3}(_[0-9]+)?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+GAME_ID_PATTERN = r"^[0-9]{4}_[0-9]{2}_[A-Z]{2,3}_[A-Z]{2,3}(_[0-9]+)?\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def play_check_reason(plays: DataFrame) -> DataFrame:

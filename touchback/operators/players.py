@@ -54,7 +54,7 @@ def top_fantasy_weeks(weekly: DataFrame, n: int = 10) -> DataFrame:
 
 def namesake_collisions(weekly: DataFrame) -> DataFrame:
     """Display names (trimmed) shared by several player ids, with the sorted ids."""
-    pairs = (weekly.where(F.col("player_id").isNotNull())
+    pairs = (weekly.where(F.col("player_id").isNotNull() & F.col("player_display_name").isNotNull())
              .select(F.trim("player_display_name").alias("display_name"), "player_id").distinct())
     return (pairs.groupBy("display_name")
             .agg(F.count("*").alias("n_ids"), F.array_sort(F.collect_list("player_id"))
@@ -131,4 +131,5 @@ def season_total_mismatches(weekly: DataFrame, seasonal: DataFrame,
                  F.col(f"s.{m}").alias("seasonal_total")) for m in measures])))
     diff = F.col("weekly_total") - F.col("seasonal_total")
     return long.withColumn("difference", diff).where(
-        F.col("difference").isNull() | (F.abs(F.col("difference")) > tolerance))
+        (F.col("weekly_total").isNull() != F.col("seasonal_total").isNull())
+        | (F.abs(F.col("difference")) > tolerance))

@@ -96,7 +96,8 @@ def winning_roster_counts(picks: DataFrame, projections: DataFrame) -> DataFrame
               .agg(F.min_by("projected_points", "list_order").alias("points")))
     scored = picks.join(points, "player", "left").withColumn(
         "points", F.coalesce("points", F.lit(0.0)))
-    teams = scored.groupBy("draft_id", "team_idx").agg(F.sum("points").alias("team_points"))
+    teams = scored.groupBy("draft_id", "team_idx").agg(
+        F.sum(F.col("points").cast("decimal(18,6)")).alias("team_points"))
     winners = (teams.groupBy("draft_id")
                .agg(F.max_by("team_idx", F.struct("team_points", -F.col("team_idx")))
                     .alias("team_idx")))

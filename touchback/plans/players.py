@@ -113,7 +113,7 @@ QUALIFY rank <= 10
 
 NAMESAKE_COLLISIONS_SQL = """
 WITH p AS (SELECT DISTINCT trim(player_display_name) AS display_name, player_id
-           FROM player_weeks WHERE player_id IS NOT NULL)
+           FROM player_weeks WHERE player_id IS NOT NULL AND player_display_name IS NOT NULL)
 SELECT display_name, count(*) AS n_ids, list_sort(list(player_id)) AS player_ids
 FROM p GROUP BY display_name HAVING count(*) >= 2
 """
@@ -198,4 +198,4 @@ SEASON_TOTAL_MISMATCHES_SQL = (
         f"SELECT player_id, season, season_type, '{m}' AS measure, w_{m} AS weekly_total, "
         f"t_{m} AS seasonal_total FROM j" for m in _MEASURES)
     + ") SELECT *, weekly_total - seasonal_total AS difference FROM l "
-    "WHERE weekly_total - seasonal_total IS NULL OR abs(weekly_total - seasonal_total) > 0.01")
+    "WHERE (weekly_total IS NULL) <> (seasonal_total IS NULL) OR abs(weekly_total - seasonal_total) > 0.01")

@@ -65,9 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Root of the lake tables: ``touchback.lake.root`` or ``<checkpoint>/lake``."""
+    """Root of the lake tables: ``touchback.lake.root`` or ``<spark.checkpoint.dir>/lake``.
+
+    Spark gives every session a checkpoint folder of its own below the configured one; the lake
+    stands beside those, so later sessions find the tables, models and logs of earlier ones.
+    """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
-    return root.rstrip("/") if root else f"{checkpoint_root(spark)}/lake"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return root.rstrip("/") if root else f"{shared.rstrip('/')}/lake"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

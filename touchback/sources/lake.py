@@ -47,7 +47,8 @@ def _text_options(fmt: str) -> dict[str, str]:
     opts = {"timestampNTZFormat": TIMESTAMP_FORMAT, "timestampFormat": TIMESTAMP_FORMAT,
             "dateFormat": DATE_FORMAT}
     if fmt in ("csv", "csv.gz"):
-        opts.update({"header": "true", "escape": '"', "quote": '"', "multiLine": "true"})
+        opts.update({"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
     return opts
 
 
@@ -102,9 +103,15 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     spark = df.sparkSession
     if df.isEmpty():
         if path_exists(spark, path):
-            return read_written(spark, path, fmt, df.schema)
+            # An empty delivery may carry other types than the table it leaves in place.
+            return spark.read.parquet(path) if fmt == "parquet" else read_written(spark, path, fmt, df.schema)
         return df
-    write_table(df, path, fmt, mode="overwrite")
+    # Compute the delivery before the old table goes, so a failing job leaves it as it was.
+    incoming = f"{path}-incoming-{uuid.uuid4().hex}"
+    df.write.parquet(incoming)
+    write_table(spark.read.schema(df.schema).parquet(incoming), path, fmt, mode="overwrite")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(incoming)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
     return read_written(spark, path, fmt, df.schema)
 
 
@@ -177,8 +184,8 @@ def read_season_table(spark: SparkSession, path: str, fmt: str, schema: T.Struct
 def build_silver(plays: DataFrame, path: str) -> DataFrame:
     """Write the model columns of all plays, only if the silver table does not exist yet."""
     spark = plays.sparkSession
-    if not path_exists(spark, path):
-        plays.select(*SILVER_COLUMNS).write.mode("errorifexists").parquet(path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):  # else a write was interrupted
+        plays.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
