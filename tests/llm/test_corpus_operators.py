@@ -141,6 +141,14 @@ def test_benchmark_copies_and_paraphrases_are_found(spark, texts):
     assert decontamination.find_contamination(frame(spark, rows), asked.filter("item_id > 7")).count() == 0
 
 
+def test_items_that_much_of_the_corpus_repeats_are_found(spark, texts):
+    item = "which river crosses the old town before it meets the northern sea answer the silver brook"
+    asked = spark.createDataFrame([(7, item)], "item_id int, text string")
+    rows = [*texts, *[(1000 + i, f"{texts[i % 50][1]} {item}") for i in range(300)]]
+    found = decontamination.find_contamination(frame(spark, rows), asked).collect()
+    assert {r.doc_id for r in found} == set(range(1000, 1300))
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     start = datetime(2024, 1, 1, 10)
     records = [(i, kind, url, start + timedelta(minutes=at) if at is not None else None, headers, body) for i, kind, url, at, headers, body in [

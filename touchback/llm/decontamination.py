@@ -21,7 +21,7 @@ from touchback.llm.words import Words, slices, split_words
 
 BLOCK = 16
 RANK = 96
-# Terms in a larger share of all blocks than this tell passages apart too little to have a weight;
+# Terms in a larger share of all blocks than this tell passages apart too little to be looked at;
 # in a small corpus a share means little, so it takes this many blocks as well.
 COMMON, COMMON_BLOCKS = 0.005, 100
 LEAST_COSINE = 0.35
@@ -77,8 +77,12 @@ def block_sums(block: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def term_weights(texts: DataFrame, items: Items) -> np.ndarray:
-    """Inverse frequency of each vocabulary term over all blocks of the corpus; 0 for common terms."""
+def term_weights(texts: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """The vocabulary's telling terms and their inverse frequencies over all blocks of the corpus.
+
+    Common terms are left out, but never the rarer half of an item's own terms: an item that much of
+    the corpus repeats makes its terms common and still has to be found.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, total = np.zeros(len(items.vocabulary) + 1, np.int64), 0
         for batch in batches:
@@ -93,10 +97,14 @@ def term_weights(texts: DataFrame, items: Items) -> np.ndarray:
     counts = texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).toPandas()
     n = np.zeros(len(items.vocabulary) + 1)
     n[counts.iloc[:, 0]] = counts.iloc[:, 1]
-    return np.where(n[:-1] > max(COMMON_BLOCKS, COMMON * n[-1]), 0, np.log((2 + n[-1]) / (1 + n[:-1])))
+    telling = n[:-1] <= max(COMMON_BLOCKS, COMMON * n[-1])
+    for words in items.words:
+        own = np.searchsorted(items.vocabulary, np.unique(words))
+        telling[own[np.argsort(n[own], kind="stable")[:-(-len(own) // 2)]]] = True
+    return items.vocabulary[telling], np.log((2 + n[-1]) / (1 + n[:-1]))[telling]
 
 
-def latent_space(texts: DataFrame, weights: np.ndarray, items: Items, rank: int = RANK) -> np.ndarray:
+def latent_space(texts: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Leading right singular vectors (terms x rank) of the corpus's passage-by-term matrix A.
 
     One pass sums up A'A times a random matrix; the result spans the space and, set against the
@@ -112,7 +120,7 @@ def latent_space(texts: DataFrame, weights: np.ndarray, items: Items, rank: int
         total, weighted = np.zeros((size, width)), (random * weights[:, None]).astype(np.float32)
         for batch in batches:
             for _, _, data, bounds in slices(batch["text"]):
-                blocks, block, term = known_terms(split_words(data, bounds, lower=True), items.vocabulary)
+                blocks, block, term = known_terms(split_words(data, bounds, lower=True), vocabulary)
                 if not len(block):
                     continue
                 product = passages(blocks, block_sums(block, weighted[term], blocks[-1]))
@@ -138,12 +146,18 @@ def latent_space(texts: DataFrame, weights: np.ndarray, items: Items, rank: int
     return basis @ vectors[:, np.argsort(-values)[:rank]]
 
 
-def common_subsequence(places: dict[int, int], size: int, words: list[int]) -> int:
-    """Length of the longest common subsequence; ``places`` has a bit for each place of a word."""
+def common_subsequence(places: dict[int, int], size: int, words: list[int], least: float = 0) -> int:
+    """Length of the longest common subsequence; ``places`` has a bit for each place of a word.
+
+    0 if too few of the words occur at all for ``least`` of them to be in order.
+    """
+    known = [places[word] for word in words if word in places]
+    if len(known) < least:
+        return 0
     everything = (1 << size) - 1
     row = everything
-    for word in words:
-        if hit := places.get(word, 0) & row:
+    for place in known:
+        if hit := place & row:
             row = ((row + hit) | (row - hit)) & everything
     return size - row.bit_count()
 
@@ -161,8 +175,9 @@ def _nearest(vectors: np.ndarray, latent: np.ndarray, lengths: np.ndarray) -> It
     for first in range(0, len(latent), ITEMS_AT_ONCE):
         size = lengths[first:first + ITEMS_AT_ONCE]
         product = vectors @ latent[first:first + ITEMS_AT_ONCE].T
-        for at, i in zip(*np.nonzero(product >= np.maximum(LEAST_COVER * size**2, LEAST_COSINE * own * size)), strict=True):
-            yield int(at), first + int(i), float(product[at, i] / (own[at, 0] * size[i]))
+        at, i = np.nonzero(product >= np.maximum(LEAST_COVER * size**2, LEAST_COSINE * own * size))
+        cosine = product[at, i] / (own[at, 0] * size[i])
+        yield from zip(at.tolist(), (first + i).tolist(), cosine.tolist(), strict=True)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
@@ -180,10 +195,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     names = {"doc": key, "item": item_key}
     if not items.ids:
         return documents.sparkSession.createDataFrame([], shape).withColumnsRenamed(names)
-    weights = term_weights(rows.select("text"), items)
-    space = latent_space(rows.select("text"), weights, items) * weights[:, None]
+    vocabulary, weights = term_weights(rows.select("text"), items)
+    space = latent_space(rows.select("text"), vocabulary, weights) * weights[:, None]
     space = space.astype(np.float32)
-    latent = np.stack([space[np.searchsorted(items.vocabulary, w)].sum(0) for w in items.words])
+    latent = np.stack([space[np.searchsorted(vocabulary, w[np.isin(w, vocabulary)])].sum(0) for w in items.words])
     lengths = np.maximum(1e-9, np.linalg.norm(latent, axis=1))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,21 +208,27 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
             found: dict[tuple[int, int], tuple[float, float, bool]] = {}
             for row, _, data, bounds in slices(batch["text"]):
                 words = split_words(data, bounds, lower=True)
-                blocks, block, term = known_terms(words, items.vocabulary)
+                blocks, block, term = known_terms(words, vocabulary)
                 vectors = passages(blocks, block_sums(block, space[term], blocks[-1]))
+                # Only words that some item has can be in common: the benchmark's words, and how many
+                # of them come before each word.
+                asked = items.vocabulary[np.minimum(np.searchsorted(items.vocabulary, words.hash),
+                                                    len(items.vocabulary) - 1)] == words.hash
+                shared, before = words.hash[asked].tolist(), np.r_[0, np.cumsum(asked)].tolist()
+                text = np.repeat(np.arange(len(blocks) - 1), np.diff(blocks))
+                starts = (words.first[text] + (np.arange(len(text)) - blocks[text]) * BLOCK).tolist()
+                text, first = text.tolist(), words.first.tolist()
                 for at, i, cosine in _nearest(vectors, latent, lengths):
-                    own = int(np.searchsorted(blocks, at, "right")) - 1
-                    size = len(items.words[i])
-                    start = words.first[own] + (at - blocks[own]) * BLOCK
-                    near = words.hash[max(words.first[own], start - size):
-                                      min(words.first[own + 1], start + 2 * BLOCK + size)].tolist()
-                    common = common_subsequence(places[i], size, near) / size
+                    own, start, size = text[at], starts[at], len(items.words[i])
+                    near = shared[before[max(first[own], start - size)]:
+                                  before[min(first[own + 1], start + 2 * BLOCK + size)]]
+                    common = common_subsequence(places[i], size, near, PARAPHRASED * size) / size
                     if common < PARAPHRASED:
                         continue
                     ending = min(size, max(3, size // 5))
                     answer = common_subsequence(answers[i], ending, near) == ending
                     if common >= COPIED or answer:
-                        pair = row + own, int(i)
+                        pair = row + own, i
                         found[pair] = max(found.get(pair, (0.0, 0.0, False)), (cosine, common, answer),
                                           key=lambda x: (x[1], x[2], x[0]))
             yield pa.record_batch({

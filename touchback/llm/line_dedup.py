@@ -139,8 +139,8 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     lines = rows.filter("doc is not null").mapInArrow(
         _list_lines, f"doc {kind}, line int, hash long, " + ", ".join(f"{n} long" for n in names))
     place = F.struct("doc", "line")
-    first = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), *[F.min(n).alias(n) for n in names]),
-                   "distinct-lines")
+    first = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"),
+                                             *[F.min(n).alias(n) for n in names]), "distinct-lines")
 
     keyed = first.select("first", F.explode(F.array_distinct(F.array(*names))).alias("half")).filter("half is not null")
     shared = keyed.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1")
@@ -158,7 +158,7 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     nearly = (pairs.join(picked, ["doc", "line"]).join(others, "other")
               .select("doc", "line", "words", "earlier").mapInArrow(_verify, f"doc {kind}, line int"))
 
-    again = lines.select("doc", "line", "hash").join(first.select("hash", "first"), "hash").filter(
+    again = lines.select("doc", "line", "hash").join(first.filter("n > 1").select("hash", "first"), "hash").filter(
         F.col("first") < place).select("doc", "line")
     gone = again.union(nearly).groupBy("doc").agg(F.collect_set("line").alias("lines"))
     return (rows.join(gone, "doc", "left").select("doc", "text", "lines")
