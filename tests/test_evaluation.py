@@ -109,12 +109,11 @@ def test_holdout_and_row_split(spark, data_dir):
     assert len(rows) < 10_000 or abs(share - 0.2) <= 0.02
 
 
-def test_category_lists_over_their_bound_raise(spark):
-    df = spark.createDataFrame([(i, f"c{i % 3}", float(1 + i % 4)) for i in range(12)],
-                               "id bigint, cat string, down double")
-    with pytest.raises(ValueError, match="more than 2 training categories"):
-        S.one_hot_long(df, ["id"], ["cat"], F.lit(True), max_categories=2)
-    assert S.one_hot_long(df, ["id"], ["cat"], F.lit(True), max_categories=3).count() == 36
-    with pytest.raises(ValueError, match="more than 3 down levels"):
-        S.down_dummies(df, keys=("id",), max_levels=3)
-    assert S.down_dummies(df, keys=("id",), max_levels=4).count() == 36
+def test_encoders_take_any_number_of_categories(spark):
+    df = spark.range(1500).select("id", F.concat(F.lit("c"), "id").alias("cat"),
+                                  (F.col("id") + 1).cast("double").alias("down"))
+    hot = S.one_hot_long(df, ["id"], ["cat"], F.col("id") < 1200)
+    assert hot.agg(F.count("*"), F.sum("indicator")).first()[:] == (1500 * 1200, 1200)
+    dummies = S.down_dummies(df, keys=("id",))
+    assert dummies.agg(F.count("*"), F.sum("indicator")).first()[:] == (1500 * 1499, 1499)
+    assert S.down_dummies(df.where("id < 0"), keys=("id",)).count() == 0

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from conftest import assert_same_rows, duck_query
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from touchback.functions import football as fb
+from touchback.models import cover as MC
 from touchback.operators import metrics as M
 from touchback.operators import plays as P
 from touchback.operators.scenarios import scenario_features
@@ -39,12 +41,32 @@ def test_cover_model_quality_and_reload(spark, root, scratch):
     assert ll < base and auc >= 0.6
     assert held.where("cover_prob < 0 OR cover_prob > 1 OR cover_prob IS NULL").count() == 0
     reloaded = PipelineModel.load(f"{scratch}/model")
+    assert len(reloaded.stages[-1].treeWeights) > 1
     again = PM.MC.positive_probability(reloaded, PM._model_rows(spark, root)
                                        .where("set_type != 'train'")).select(
         "game_id", "play_id", F.col("cover_prob").alias("again"))
     assert held.join(again, ["game_id", "play_id"]).where("cover_prob != again").count() == 0
 
 
+def test_boosting_stops_after_rounds_without_gain():
+    assert MC.rounds_to_keep([0.5, 0.6, 0.6, 0.7, 0.7, 0.6, 0.7], patience=3) == 4
+    assert MC.rounds_to_keep([0.5, 0.6, 0.6, 0.7, 0.7, 0.6], patience=3) is None
+    # Ties count together: of three rows at the top score two are positive.
+    area = MC.average_precision(np.array([2.0, 2, 2, 1, 0]), np.array([1.0, 0, 1, 0, 1]))
+    assert area == pytest.approx(2 / 3 * 2 / 3 + 1 / 3 * 3 / 5)
+
+
+def test_tuning_marks_one_candidate_and_saves_it(spark, data_dir, scratch):
+    grid = [(2.0, 3), (2.0, 4), (6.0, 4)]
+    found = PM.tune_cover_model(spark, f"{data_dir}/sf0.01", f"{scratch}/tuning", grid=grid, folds=2).collect()
+    assert sorted((r.reg_lambda, r.n_estimators) for r in found) == grid
+    best = [r for r in found if r.is_best]
+    assert len(best) == 1 and best[0].mean_auc == max(r.mean_auc for r in found)
+    folds = spark.read.parquet(f"{scratch}/tuning/train_rows").groupBy("game_id").agg(F.count_distinct("fold").alias("n"))
+    assert folds.where("n > 1").count() == 0
+    assert 1 <= len(PipelineModel.load(f"{scratch}/tuning/best_model").stages[-1].treeWeights) <= 4
+
+
 def test_scenario_equal_to_play_scores_the_same(spark, root):
     model = PM.cover_model(spark, root)
     play = (P.cover_table(P.dedupe_plays(spark.read.parquet(f"{root}/plays.parquet")))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchback.functions import football as fb
-from touchback.operators.joins import bounded_broadcast
 from touchback.operators.plays import dedupe_plays
 
 GAME_COLUMNS = ("season", "week", "season_type", "home_team", "away_team",
@@ -98,14 +97,9 @@ def line_discrepancies(game_lines: DataFrame, games: DataFrame) -> DataFrame:
         (F.col("line") - F.col("spread_line")).alias("difference"))
 
 
-def plays_with_team_names(games: DataFrame, teams: DataFrame, max_teams: int = 10_000) -> DataFrame:
-    """Game results with full team names, flagging division games.
-
-    The team lookup is broadcast only after its row count is checked against
-    ``max_teams``; a larger lookup falls back to a shuffled join.
-    """
-    lookup = bounded_broadcast(
-        teams.select("team_abbr", "team_name", "team_division"), max_teams)
+def plays_with_team_names(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Game results with full team names, flagging division games."""
+    lookup = teams.select("team_abbr", "team_name", "team_division")
     home = lookup.select(F.col("team_abbr").alias("home_team"),
                          F.col("team_name").alias("home_name"),
                          F.col("team_division").alias("home_division"))

@@ -13,15 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchback.functions import football as fb
-from touchback.operators.joins import bounded_broadcast, collect_bounded
 from touchback.operators.plays import dedupe_plays
 
 FIRST_VALIDATION_SEASON = 2021
 GAME_TEST_SHARE = 0.33
 ROW_TEST_SHARE = 0.2
 DEFAULT_SEED = 42
-# Category and level tables are broadcast only below this many rows.
-MAX_CATEGORIES = 100_000
+# Parts that rows are dealt over when each meets a whole list of categories.
+SALTS = 32
 
 
 def uniform_hash(*cols, seed: int = DEFAULT_SEED) -> Column:
@@ -56,11 +55,11 @@ def encode_labels(df: DataFrame, col: str, out: str = "label_index") -> DataFram
     """Number the distinct non-NULL values of ``col`` from 0 in sorted order.
 
     The value table is a distinct aggregate (one row per label) ranked by a
-    single small window, then joined back under a checked broadcast.
+    single small window, then joined back.
     """
     labels = df.where(F.col(col).isNotNull()).select(col).distinct()
     indexed = labels.withColumn(out, (F.row_number().over(Window.orderBy(col)) - 1).cast("int"))
-    return df.join(bounded_broadcast(indexed, MAX_CATEGORIES), col, "left")
+    return df.join(indexed, col, "left")
 
 
 def population_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -92,26 +91,26 @@ def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFra
         for c in columns])))
 
 
-def one_hot_long(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                 train: Column, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+def _with_each(rows: DataFrame, keys: Sequence[str], listed: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Join every row to every entry of a small list (with equal ``on``).
+
+    The list is repeated per salt and rows are dealt over the salts by key, so that a join by
+    shuffle spreads evenly; a list that turns out small is broadcast at run time.
+    """
+    listed = listed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("_salt", F.pmod(F.hash(*keys), F.lit(SALTS))).join(listed, [*on, "_salt"]).drop("_salt")
+
+
+def one_hot_long(df: DataFrame, keys: Sequence[str], columns: Sequence[str], train: Column) -> DataFrame:
     """Indicators per row, column and training category, in long form.
 
-    Categories are the distinct non-NULL training values of each column
-    (exact text), read back to the driver in one size-checked job; every row then
-    emits its indicators in one narrow projection.  Unseen or NULL values give
-    0 for every category.
+    Categories are the distinct non-NULL training values of each column (exact
+    text).  Unseen or NULL values give 0 for every category.
     """
     categories = (_long(df.where(train), [], columns).where(F.col("value").isNotNull())
-                  .select("column_name", "value").distinct())
-    learned = sorted((r["column_name"], r["value"])
-                     for r in collect_bounded(categories, max_categories, "training categories"))
-    if not learned:
-        return df.sparkSession.createDataFrame([], df.select(*keys).schema.add(
-            "column_name", "string").add("category", "string").add("indicator", "int"))
-    return df.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(name).alias("column_name"), F.lit(value).alias("category"),
-                 fb.flag(F.col(name).cast("string") == value).alias("indicator"))
-        for name, value in learned])))
+                  .select("column_name", F.col("value").alias("category")).distinct())
+    return _with_each(_long(df, keys, columns), keys, categories, ["column_name"]).select(
+        *keys, "column_name", "category", fb.flag(F.col("value") == F.col("category")).alias("indicator"))
 
 
 def spread_baseline_table(plays: DataFrame) -> DataFrame:
@@ -129,20 +128,11 @@ BASELINE_COLUMNS = ("game_id", "play_id", "score_differential", "game_seconds_re
                     "away_team_on_offense", "home_covered", "away_covered")
 
 
-def down_dummies(rows: DataFrame, keys: Sequence[str] = ("game_id", "play_id"),
-                 max_levels: int = 1_000) -> DataFrame:
-    """'down_<n>' indicators per row for every level but the first (sorted), long form.
-
-    The level list is a distinct aggregate read back to the driver after a size
-    check; each row then emits its indicators in one narrow projection.
-    """
+def down_dummies(rows: DataFrame, keys: Sequence[str] = ("game_id", "play_id")) -> DataFrame:
+    """'down_<n>' indicators per row for every level but the first (sorted), long form."""
     labelled = rows.where(F.col("down").isNotNull()).select(
         *keys, F.concat(F.lit("down_"), F.col("down").cast("int").cast("string")).alias("label"))
-    levels = labelled.select("label").distinct()
-    kept = sorted(r["label"] for r in collect_bounded(levels, max_levels, "down levels"))[1:]
-    if not kept:
-        return labelled.sparkSession.createDataFrame(
-            [], labelled.select(*keys).schema.add("level", "string").add("indicator", "int"))
-    return labelled.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(level).alias("level"),
-                 fb.flag(F.col("label") == level).alias("indicator")) for level in kept])))
+    first = labelled.agg(F.min("label")).first()[0]
+    levels = labelled.where(F.col("label") > first).select(F.col("label").alias("level")).distinct()
+    return _with_each(labelled, keys, levels).select(
+        *keys, "level", fb.flag(F.col("label") == F.col("level")).alias("indicator"))

@@ -25,6 +25,7 @@ from touchback.sources.tables import read_plays, read_table
 # The tuning grid: L2 leaf penalty by tree budget, all at depth 5, rate 0.01,
 # gamma 0.25, row sample 0.9 and feature sample 0.75.
 TUNE_GRID = [(2.0, 1000), (2.0, 1125), (4.0, 1000), (4.0, 1125), (6.0, 1000), (6.0, 1125)]
+TUNE_GAMMA = 0.25
 TUNE_FOLDS = 3
 # Independent model fits submitted to the cluster at the same time.
 FIT_PARALLELISM = 8
@@ -94,32 +95,42 @@ def tune_cover_model(spark: SparkSession, root: str, path: str | None = None,
     """Grid search with game-grouped folds on ROC AUC; the best candidate is refit and saved.
 
     Folds come from a hash of the game id, so no game is in two folds.  The
-    training rows are written once and every fit reads that copy; candidate
-    and fold fits are independent Spark jobs submitted ``parallelism`` at a
-    time, so the cluster runs them side by side.  Ties go to the earlier
-    candidate.
+    training rows are written once and every fit reads that copy; the fits are
+    independent Spark jobs submitted ``parallelism`` at a time.  Candidates that
+    differ only in their tree budget share a fit that stopped within the smaller
+    one.  Ties go to the earlier candidate.
     """
     base = path or fresh_path(spark, "cover_tuning")
     train = _model_rows(spark, root).where(F.col("set_type") == "train")
     train = _written(train.withColumn("fold", F.floor(S.uniform_hash("game_id", seed=11) * folds)
                                       .cast("int")), f"{base}/train_rows")
+    # The loss a split must save, spread over the rows: MLlib's gain is the fall in variance of
+    # residuals, of which one unit per row saves an eighth of a unit of log loss.
+    min_gain = 8 * TUNE_GAMMA / max(1, train.count())
+
     def settings_of(reg_lambda, trees):
         return MC.BoostSettings(max_depth=5, learning_rate=0.01, max_trees=trees, row_sample=0.9,
-                                feature_sample="0.75",
+                                feature_sample="0.75", min_gain=min_gain,
                                 min_rows_per_leaf=max(1, int(round(4 * reg_lambda))))
 
-    def fold_auc(task):
-        reg_lambda, trees, k = task
-        model = MC.fit_cover_model(train.where(F.col("fold") != k), settings_of(reg_lambda, trees))
-        held = MC.positive_probability(model, train.where(F.col("fold") == k))
-        auc = M.roc_auc(held.withColumnsRenamed({"cover_prob": "p", "cover_result": "y"}),
-                        by=()).first()["roc_auc"]
-        return auc if auc is not None else float("nan")
-
-    tasks = [(lam, trees, k) for lam, trees in grid for k in range(folds)]
+    def fold_aucs(task):
+        """ROC AUC on the held-out fold for each tree budget of one penalty."""
+        reg_lambda, k = task
+        found, kept = {}, None
+        for trees in sorted((t for lam, t in grid if lam == reg_lambda), reverse=True):
+            if kept is None or kept + MC.PATIENCE > trees:
+                model = MC.fit_cover_model(train.where(F.col("fold") != k), settings_of(reg_lambda, trees))
+                kept = len(model.stages[-1].treeWeights)
+                held = MC.positive_probability(model, train.where(F.col("fold") == k))
+                auc = M.roc_auc(held.withColumnsRenamed({"cover_prob": "p", "cover_result": "y"}),
+                                by=()).first()["roc_auc"]
+            found[reg_lambda, trees, k] = auc if auc is not None else float("nan")
+        return found
+
+    tasks = [(lam, k) for lam in dict.fromkeys(lam for lam, _ in grid) for k in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        aucs = list(pool.map(fold_auc, tasks))
-    results = [(i, lam, trees, sum(aucs[i * folds:(i + 1) * folds]) / folds)
+        aucs = {key: auc for found in pool.map(fold_aucs, tasks) for key, auc in found.items()}
+    results = [(i, lam, trees, sum(aucs[lam, trees, k] for k in range(folds)) / folds)
                for i, (lam, trees) in enumerate(grid)]
     best = max(results, key=lambda r: (r[3], -r[0]))
     MC.save_model(MC.fit_cover_model(train, settings_of(best[1], best[2])), f"{base}/best_model")
