@@ -50,20 +50,20 @@ def test_metric_literals(spark):
     assert M.roc_auc(df).first().roc_auc == pytest.approx(6.5 / 9)
 
 
-def test_roc_auc_brute_force_across_buckets(spark):
+def test_ranking_metrics_match_brute_force(spark):
     import random
     rng = random.Random(7)
     rows = [(s, rng.randint(0, 1), round(rng.random(), 3)) for s in (1, 2) for _ in range(300)]
     rows += [(3, 1, 0.5)]  # a season without negatives
     df = spark.createDataFrame(rows, "season int, y int, p double")
-    got = {r.season: r.roc_auc for r in M.roc_auc(df, buckets=16).collect()}
+    got = {r.season: r.roc_auc for r in M.roc_auc(df).collect()}
     for season in (1, 2):
         pos = [p for s, y, p in rows if s == season and y == 1]
         neg = [p for s, y, p in rows if s == season and y == 0]
         wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
         assert got[season] == pytest.approx(wins / (len(pos) * len(neg)))
     assert got[3] is None
-    ap = {r.season: r.pr_auc for r in M.pr_auc(df, buckets=16).collect()}
+    ap = {r.season: r.pr_auc for r in M.pr_auc(df).collect()}
     for season in (1, 2):
         pts = sorted({p for s, _, p in rows if s == season}, reverse=True)
         total_pos = sum(1 for s, y, _ in rows if s == season and y == 1)
@@ -77,6 +77,22 @@ def test_roc_auc_brute_force_across_buckets(spark):
         assert ap[season] == pytest.approx(value)
 
 
+def test_ranking_metrics_of_billions_of_bunched_scores(spark):
+    # Scores a millionth apart around one half; the upper half of them has three positives to a
+    # negative, the lower half the reverse.
+    n, many = 1000, 10_000_000
+    counts = spark.range(n).select(
+        F.lit(2020).alias("season"), (0.5 + (F.col("id") - n // 2) / 1e6).alias("s"),
+        F.when(F.col("id") >= n // 2, 3 * many).otherwise(many).cast("long").alias("pos"),
+        F.when(F.col("id") >= n // 2, many).otherwise(3 * many).cast("long").alias("neg"))
+    found = M.roc_auc_of_counts(counts, ["season"]).first()
+    assert found.n_pos == found.n_neg == 2 * n * many
+    assert found.roc_auc == pytest.approx(0.75 * 0.75 + 0.5 * 2 * 0.75 * 0.25)
+    area = M.pr_auc_of_counts(counts, ["season"]).first().pr_auc
+    below = sum((3 * 500 + k) / (4 * (500 + k)) for k in range(1, 501)) / 500
+    assert area == pytest.approx(0.75 * 0.75 + 0.25 * below)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_approx_auc_close_to_exact(spark, data_dir, sf):
     root = f"{data_dir}/{sf}"

@@ -69,7 +69,7 @@ def test_exact_quantiles_match_numpy(spark):
     rows += [("one", 7.0), ("pair", 1.0), ("pair", 4.0), ("nulls", None), ("nulls", 2.5)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = (0.0, 0.25, 0.5, 0.75, 1.0)
-    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, "g", "v", probs, 7).collect()}
+    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, "g", "v", probs).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:

@@ -1,16 +1,16 @@
 """Fantasy valuation: replacement levels, value over replacement, ranks, draft wins.
 
 Ranks and k-th values are computed from per-position value counts: a partial
-aggregate collapses players with equal points, and the cumulative counts run
-over distinct point values only, so no position's players are sorted in one task.
+aggregate collapses players with equal points, and the cumulative counts run over
+range partitions of the distinct values, so no position is sorted in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchback.operators.joins import sequence_by
+from touchback.operators.joins import running_totals, sequence_by
 
 # Replacement depth per position: the k-th best projected player sets the level.
 REPLACEMENT_DEPTH = {"QB": 12, "RB": 36, "WR": 48, "TE": 12}
@@ -27,10 +27,8 @@ def _point_counts(projections: DataFrame) -> DataFrame:
     """Per position and distinct points: rows with those points and rows with more."""
     counts = (projections.where(F.col("projected_points").isNotNull())
               .groupBy("position", "projected_points").agg(F.count("*").alias("peers")))
-    higher_first = Window.partitionBy("position").orderBy(F.col("projected_points").desc())
-    return counts.withColumn(
-        "above", F.coalesce(F.sum("peers").over(
-            higher_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    counts = running_totals(counts, ["position"], F.col("projected_points").desc(), ["peers"])
+    return counts.withColumn("above", F.col("peers_cum") - F.col("peers")).drop("peers_cum")
 
 
 def _levels_from_counts(counts: DataFrame, wanted: DataFrame) -> DataFrame:

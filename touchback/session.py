@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "touchback.lake.root"
 
@@ -64,6 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return directory.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def lake_root(spark: SparkSession) -> str:
     """Root of the lake tables: ``touchback.lake.root`` or ``<spark.checkpoint.dir>/lake``.
 
