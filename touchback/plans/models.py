@@ -96,9 +96,10 @@ def tune_cover_model(spark: SparkSession, root: str, path: str | None = None,
 
     Folds come from a hash of the game id, so no game is in two folds.  The
     training rows are written once and every fit reads that copy; the fits are
-    independent Spark jobs submitted ``parallelism`` at a time.  Candidates that
-    differ only in their tree budget share a fit that stopped within the smaller
-    one.  Ties go to the earlier candidate.
+    independent Spark jobs submitted ``parallelism`` at a time.  The stopping games
+    of the training rows settle the number of rounds once for each penalty, so
+    candidates whose boosting stops within both tree budgets share their fits.
+    Ties go to the earlier candidate.
     """
     base = path or fresh_path(spark, "cover_tuning")
     train = _model_rows(spark, root).where(F.col("set_type") == "train")
@@ -113,27 +114,29 @@ def tune_cover_model(spark: SparkSession, root: str, path: str | None = None,
                                 feature_sample="0.75", min_gain=min_gain,
                                 min_rows_per_leaf=max(1, int(round(4 * reg_lambda))))
 
-    def fold_aucs(task):
-        """ROC AUC on the held-out fold for each tree budget of one penalty."""
-        reg_lambda, k = task
-        found, kept = {}, None
-        for trees in sorted((t for lam, t in grid if lam == reg_lambda), reverse=True):
-            if kept is None or kept + MC.PATIENCE > trees:
-                model = MC.fit_cover_model(train.where(F.col("fold") != k), settings_of(reg_lambda, trees))
-                kept = len(model.stages[-1].treeWeights)
-                held = MC.positive_probability(model, train.where(F.col("fold") == k))
-                auc = M.roc_auc(held.withColumnsRenamed({"cover_prob": "p", "cover_result": "y"}),
-                                by=()).first()["roc_auc"]
-            found[reg_lambda, trees, k] = auc if auc is not None else float("nan")
-        return found
-
-    tasks = [(lam, k) for lam in dict.fromkeys(lam for lam, _ in grid) for k in range(folds)]
+    def areas(reg_lambda):
+        return MC.stopping_areas(train, settings_of(reg_lambda, max(t for lam, t in grid if lam == reg_lambda)))
+
+    def fold_auc(fit):
+        """ROC AUC on one fold of the model fitted on the others."""
+        reg_lambda, rounds, k = fit
+        model = MC.fit_cover_rounds(train.where(F.col("fold") != k), settings_of(reg_lambda, rounds), rounds)
+        held = MC.positive_probability(model, train.where(F.col("fold") == k))
+        auc = M.roc_auc(held.withColumnsRenamed({"cover_prob": "p", "cover_result": "y"}),
+                        by=()).first()["roc_auc"]
+        return auc if auc is not None else float("nan")
+
+    penalties = list(dict.fromkeys(lam for lam, _ in grid))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        aucs = {key: auc for found in pool.map(fold_aucs, tasks) for key, auc in found.items()}
-    results = [(i, lam, trees, sum(aucs[lam, trees, k] for k in range(folds)) / folds)
+        by_penalty = dict(zip(penalties, pool.map(areas, penalties), strict=True))
+        rounds = {(lam, trees): MC.rounds_within(by_penalty[lam], trees) for lam, trees in grid}
+        fits = list(dict.fromkeys((lam, n, k) for (lam, _), n in rounds.items() for k in range(folds)))
+        aucs = dict(zip(fits, pool.map(fold_auc, fits), strict=True))
+    results = [(i, lam, trees, sum(aucs[lam, rounds[lam, trees], k] for k in range(folds)) / folds)
                for i, (lam, trees) in enumerate(grid)]
     best = max(results, key=lambda r: (r[3], -r[0]))
-    MC.save_model(MC.fit_cover_model(train, settings_of(best[1], best[2])), f"{base}/best_model")
+    model = MC.fit_cover_rounds(train, settings_of(best[1], best[2]), rounds[best[1], best[2]])
+    MC.save_model(model, f"{base}/best_model")
     table = spark.createDataFrame(
         [(lam, trees, auc, idx == best[0]) for idx, lam, trees, auc in results],
         "reg_lambda double, n_estimators int, mean_auc double, is_best boolean")
