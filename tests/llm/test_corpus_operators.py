@@ -149,6 +149,15 @@ def test_items_that_much_of_the_corpus_repeats_are_found(spark, texts):
     assert {r.doc_id for r in found} == set(range(1000, 1300))
 
 
+def test_long_benchmark_items_are_found(spark, texts):
+    pick = random.Random(8)
+    items = [" ".join(f"{pick.choice('klmnop')}{pick.randrange(3000)}" for _ in range(n)) for n in (40, 150, 400, 1000)]
+    asked = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    rows = [*texts, *[(500 + i, f"{texts[i][1]} {item} {texts[i + 9][1]}") for i, item in enumerate(items)]]
+    found = decontamination.find_contamination(frame(spark, rows), asked).collect()
+    assert {(r.doc_id, r.item_id, r.common, r.answer) for r in found} == {(500 + i, i, 1.0, True) for i in range(4)}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     start = datetime(2024, 1, 1, 10)
     records = [(i, kind, url, start + timedelta(minutes=at) if at is not None else None, headers, body) for i, kind, url, at, headers, body in [

@@ -2,8 +2,9 @@
 
 Documents are read as overlapping passages of ``2 * BLOCK`` words, weighted by TF-IDF over the
 benchmark's vocabulary.  A randomised singular value decomposition, summed up over the whole corpus
-in one distributed pass, gives the latent space in which passages near a benchmark item are
-looked up.  For each candidate the longest common subsequence of words, and the item's closing
+in one distributed pass, gives the latent space in which passages near a part of a benchmark item
+are looked up; parts are no longer than passages, so long items are found as well as short ones.
+For each candidate the longest common subsequence of words, and the item's closing
 words (its answer), decide whether the document holds the item or a paraphrase of it.
 """
 
@@ -25,8 +26,8 @@ RANK = 96
 # in a small corpus a share means little, so it takes this many blocks as well.
 COMMON, COMMON_BLOCKS = 0.005, 100
 LEAST_COSINE = 0.35
-LEAST_COVER = 0.35  # of an item's latent weight that a passage must show
-ITEMS_AT_ONCE = 2000  # looked up together, which bounds memory
+LEAST_COVER = 0.35  # of the latent weight of an item's part that a passage must show
+PARTS_AT_ONCE = 2000  # looked up together, which bounds memory
 COPIED, PARAPHRASED = 0.75, 0.5  # shares of an item's words found in order; the lower needs the answer
 
 
@@ -49,6 +50,11 @@ class Items:
         some = [i for i, w in enumerate(own) if len(w)]
         return cls([rows[i][0] for i in some], [own[i] for i in some], np.unique(words.hash))
 
+    def parts(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The items cut evenly into parts of at most a passage's length: item and words of each."""
+        cut = [np.array_split(w, -(-len(w) // (2 * BLOCK))) for w in self.words]
+        return np.repeat(np.arange(len(cut)), [len(c) for c in cut]), [part for c in cut for part in c]
+
 
 def known_terms(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Blocks of words: first block of each text (and the end), then block and term of known words."""
@@ -77,11 +83,11 @@ def block_sums(block: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def term_weights(texts: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray]:
+def term_weights(texts: DataFrame, items: Items, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The vocabulary's telling terms and their inverse frequencies over all blocks of the corpus.
 
-    Common terms are left out, but never the rarer half of an item's own terms: an item that much of
-    the corpus repeats makes its terms common and still has to be found.
+    Common terms are left out, but never the rarer half of the terms of an item's part: an item that
+    much of the corpus repeats makes its terms common and still has to be found.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, total = np.zeros(len(items.vocabulary) + 1, np.int64), 0
@@ -98,7 +104,7 @@ def term_weights(texts: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray
     n = np.zeros(len(items.vocabulary) + 1)
     n[counts.iloc[:, 0]] = counts.iloc[:, 1]
     telling = n[:-1] <= max(COMMON_BLOCKS, COMMON * n[-1])
-    for words in items.words:
+    for words in parts:
         own = np.searchsorted(items.vocabulary, np.unique(words))
         telling[own[np.argsort(n[own], kind="stable")[:-(-len(own) // 2)]]] = True
     return items.vocabulary[telling], np.log((2 + n[-1]) / (1 + n[:-1]))[telling]
@@ -170,11 +176,11 @@ def _places(words: np.ndarray) -> dict[int, int]:
 
 
 def _nearest(vectors: np.ndarray, latent: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """Candidate pairs of passages and items, with their cosine."""
+    """Candidate pairs of passages and parts of items, with their cosine."""
     own = np.maximum(1e-9, np.linalg.norm(vectors, axis=1))[:, None]
-    for first in range(0, len(latent), ITEMS_AT_ONCE):
-        size = lengths[first:first + ITEMS_AT_ONCE]
-        product = vectors @ latent[first:first + ITEMS_AT_ONCE].T
+    for first in range(0, len(latent), PARTS_AT_ONCE):
+        size = lengths[first:first + PARTS_AT_ONCE]
+        product = vectors @ latent[first:first + PARTS_AT_ONCE].T
         at, i = np.nonzero(product >= np.maximum(LEAST_COVER * size**2, LEAST_COSINE * own * size))
         cosine = product[at, i] / (own[at, 0] * size[i])
         yield from zip(at.tolist(), (first + i).tolist(), cosine.tolist(), strict=True)
@@ -184,7 +190,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
                        item_text: str = "text", item_key: str = "item_id") -> DataFrame:
     """Pairs of documents and benchmark items they hold, whole or as a paraphrase.
 
-    Columns: the two keys, ``cosine`` of the best passage in latent space, ``common`` (share of the
+    Columns: the two keys, ``cosine`` of the best passage and a part of the item in latent space, ``common`` (share of the
     item's words found in order) and ``answer`` (whether its closing words are among them).  Items of
     equal text count once, under the smallest key; null or empty texts match nothing.
     """
@@ -195,10 +201,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     names = {"doc": key, "item": item_key}
     if not items.ids:
         return documents.sparkSession.createDataFrame([], shape).withColumnsRenamed(names)
-    vocabulary, weights = term_weights(rows.select("text"), items)
+    item_of, parts = items.parts()
+    vocabulary, weights = term_weights(rows.select("text"), items, parts)
     space = latent_space(rows.select("text"), vocabulary, weights) * weights[:, None]
     space = space.astype(np.float32)
-    latent = np.stack([space[np.searchsorted(vocabulary, w[np.isin(w, vocabulary)])].sum(0) for w in items.words])
+    latent = np.stack([space[np.searchsorted(vocabulary, w[np.isin(w, vocabulary)])].sum(0) for w in parts])
     lengths = np.maximum(1e-9, np.linalg.norm(latent, axis=1))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,8 +225,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
                 text = np.repeat(np.arange(len(blocks) - 1), np.diff(blocks))
                 starts = (words.first[text] + (np.arange(len(text)) - blocks[text]) * BLOCK).tolist()
                 text, first = text.tolist(), words.first.tolist()
-                for at, i, cosine in _nearest(vectors, latent, lengths):
+                best: dict[tuple[int, int], float] = {}  # a passage can be near several parts of an item
+                for at, part, cosine in _nearest(vectors, latent, lengths):
+                    near_item = at, int(item_of[part])
+                    best[near_item] = max(cosine, best.get(near_item, cosine))
+                for (at, i), cosine in best.items():
                     own, start, size = text[at], starts[at], len(items.words[i])
+                    pair = row + own, i
+                    if found.get(pair, (0.0, 0.0, False))[1:] == (1.0, True):  # no passage can show more
+                        found[pair] = max(cosine, found[pair][0]), 1.0, True
+                        continue
                     near = shared[before[max(first[own], start - size)]:
                                   before[min(first[own + 1], start + 2 * BLOCK + size)]]
                     common = common_subsequence(places[i], size, near, PARAPHRASED * size) / size
@@ -228,7 +243,6 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
                     ending = min(size, max(3, size // 5))
                     answer = common_subsequence(answers[i], ending, near) == ending
                     if common >= COPIED or answer:
-                        pair = row + own, i
                         found[pair] = max(found.get(pair, (0.0, 0.0, False)), (cosine, common, answer),
                                           key=lambda x: (x[1], x[2], x[0]))
             yield pa.record_batch({
