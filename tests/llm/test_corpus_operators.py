@@ -79,10 +79,21 @@ def test_repeated_lines_keep_the_earliest(spark):
             (3, line.replace("ten", "eleven")), (4, line.replace("ten", "9").replace("one", "two")), (5, None), (6, "")]
     found = line_dedup.remove_repeated_lines(frame(spark, rows)).collect()
     assert {r.doc_id: (r.text, r.n_removed) for r in found} == {
-        1: (rows[0][1], 0), 2: ("own words here are kept whole\nshort one", 1), 3: ("", 1), 4: (rows[3][1], 0),
+        1: (rows[0][1], 0), 2: ("own words here are kept whole", 2), 3: ("", 1), 4: (rows[3][1], 0),
         5: (None, 0), 6: ("", 0)}
 
 
+def test_short_lines_and_scripts_without_blanks(spark):
+    chinese = "我们每天早上都会沿着河边散步然后回家吃饭"
+    rows = [(1, f"yes\n\n{chinese}\nEnvironmental organisations welcomed yesterday's announcement\nsee 甲乙丙"),
+            (2, f"Yes\n\n{chinese}"), (3, chinese.replace("早", "晚")), (4, "他昨天买了一本很有意思的历史书送给朋友"),
+            (5, "Environmental organisations welcomed today's announcement"), (6, "see 甲乙丁")]
+    found = line_dedup.remove_repeated_lines(frame(spark, rows)).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {
+        1: (rows[0][1], 0), 2: ("", 2), 3: ("", 1), 4: (rows[3][1], 0), 5: ("", 1),
+        6: (rows[5][1], 0)}
+
+
 def test_token_counts_equal_the_tokenizer_library(spark, texts):
     from tokenizers import Tokenizer
 

@@ -6,6 +6,8 @@ lines that share a variant's hash are near, and the earliest of them stays.
 
 Near lines also have their first or their last half in common.  Only lines whose half occurs twice
 are expanded into variants, which spares the many that resemble nothing.
+
+In scripts written without blanks every letter counts as a word.
 """
 
 from __future__ import annotations
@@ -14,16 +16,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchback.llm.words import Rolling, Words, mix, slices, split_words
 from touchback.llm.tables import stored
 
-# Shorter lines (brackets, headings, dates) repeat by nature and stay.
-LEAST_WORDS = 5
-# In shorter lines than this one other word is another statement; only exact repeats go.
-LEAST_WORDS_NEAR = 10
+# In a short line one other word is another statement, so only exact repeats go.  A line is long enough
+# with this many words, or with this many letters besides its longest word.
+LEAST_WORDS_NEAR, LEAST_LETTERS_NEAR = 10, 24
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """The texts with blanks around each letter of scripts written without them."""
+    return pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
 
 
 def lines_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -69,14 +77,15 @@ def near(one: list[str], other: list[str]) -> bool:
 
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, _, data, bounds in slices(batch["text"]):
+        for row, _, data, bounds in slices(spaced(batch["text"])):
             words = split_words(data, bounds, lower=True)
             text, number, first, end = lines_of(words)
-            some = end - first >= LEAST_WORDS
-            text, number, first, end = text[some], number[some], first[some], end[some]
             rolling = Rolling(words.hash)
             keys = halves(rolling, first, end)
-            short = end - first < LEAST_WORDS_NEAR
+            letters = np.r_[0, np.cumsum((words.data & 0xC0) != 0x80)]  # characters, not bytes
+            letters = letters[words.end] - letters[words.start]
+            besides = (np.add.reduceat(letters, first) - np.maximum.reduceat(letters, first)) if len(first) else first
+            short = (end - first < LEAST_WORDS_NEAR) & (besides < LEAST_LETTERS_NEAR)
             yield pa.record_batch({
                 "doc": batch["doc"].take(pa.array(text + row)), "line": pa.array(number.astype(np.int32)),
                 "hash": pa.array(mix(rolling.hash(first, end) + (end - first).astype(np.uint64)).view(np.int64)),
@@ -87,7 +96,8 @@ def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The listed lines of each document, in lower case."""
     for batch in batches:
         docs, lines, words = [], [], []
-        for doc, text, listed in zip(*(batch[c].to_pylist() for c in ("doc", "text", "lines")), strict=True):
+        texts = spaced(pc.if_else(batch["lines"].is_valid(), batch["text"], None))
+        for doc, text, listed in zip(*(c.to_pylist() for c in (batch["doc"], texts, batch["lines"])), strict=True):
             own = text.encode().split(b"\n") if listed else []
             picked = [i for i in listed or () if i < len(own)]
             docs += [doc] * len(picked)
@@ -129,7 +139,7 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Remove every line that an earlier line (smaller key, or higher up) equals or is near to.
 
-    Case of A-Z and white space do not count.  Lines are judged on the texts as given.  Returns one
+    Case of A-Z and white space do not count; lines without words stay.  Lines are judged on the texts as given.  Returns one
     row per document: key, ``text`` without those lines and ``n_removed``.  A null text stays null.
     Keys should be unique; repeated rows count as one document, rows without a key stay whole.
     """
