@@ -143,6 +143,13 @@ def test_raking_meets_all_margins():
         assert np.allclose(weighted.sum(tuple(i for i in range(3) if i != axis)), target, atol=1e-6)
 
 
+def test_rare_topics_get_a_centre(spark):
+    said = ["ball goal team match"] * 300 + ["flour sugar butter oven"] * 300 + ["comet orbit moon star", "", None]
+    documents = frame(spark, list(enumerate(said)))
+    found = mixture.with_topics(documents, mixture.learn_topics(documents, topics=3)).filter("doc_id < 601").collect()
+    assert len({r.text for r in found}) == len({r._topic for r in found}) == len({(r.text, r._topic) for r in found}) == 3
+
+
 def test_benchmark_copies_and_paraphrases_are_found(spark, texts):
     item = "which river crosses the old town before it meets the northern sea answer the silver brook"
     asked = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id int, text string")

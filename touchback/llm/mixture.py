@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchback.llm.sampling import unit
-from touchback.llm.words import slices, split_words
+from touchback.llm.tables import stored
+from touchback.llm.words import mix, slices, split_words
 
 MARGINS = ("source", "lang", "topic")
 FEATURES = 256
+SCALE = 32767  # of features stored as whole numbers
 OTHER = "(other)"
 
 
@@ -37,28 +39,69 @@ def term_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.zeros(0, np.int64), np.zeros((0, FEATURES)))
 
 
-def learn_topics(documents: DataFrame, topics: int = 8, rows: int = 4000, text: str = "text",
-                 key: str = "doc_id", rounds: int = 15) -> np.ndarray:
-    """Centres of ``topics`` groups of alike word use, from about ``rows`` documents picked by key hash."""
-    share = min(1.0, rows / max(1, documents.count()))
+def _vectors(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.int16).reshape(-1, FEATURES)
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _next_start(points: DataFrame, centres: np.ndarray) -> np.ndarray | None:
+    """A document drawn with a chance in proportion to its squared distance from the nearest centre."""
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = _vectors(batch["vector"]).astype(np.float32) / SCALE
+            far = np.where(own.any(1), 1 - (own @ centres.T).max(1, initial=0), 0)
+            some = np.flatnonzero(far > 1e-3)  # nearer ones differ by rounding
+            if len(some):
+                seeds = batch["hash"].to_numpy().view(np.uint64)[some] + np.uint64(len(centres))
+                wait = -np.log((mix(seeds) >> np.uint64(11)) / 2.0**53 + 2.0**-54) / far[some]
+                first = [int(some[wait.argmin()])]
+                yield pa.record_batch({"wait": pa.array([wait.min()], pa.float64()),
+                                       "vector": batch["vector"].take(pa.array(first))})
+
+    drawn = points.mapInArrow(draw, "wait double, vector binary").orderBy("wait", "vector").limit(1).collect()
+    return np.frombuffer(drawn[0]["vector"], np.int16) / SCALE if drawn else None
+
+
+def _moved(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The centres of the documents nearest to each centre; a task returns one sum for each."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.shape, np.int64)  # whole numbers: the order of adding does not matter
         for batch in batches:
-            yield pa.record_batch({"vector": pa.array(
-                [v.astype(np.float32).tobytes() for v in term_features(batch["text"])[1]], pa.binary())})
+            own = _vectors(batch["vector"])
+            nearest = (own @ centres.T.astype(np.float32)).argmax(1)
+            for i in range(len(centres)):
+                sums[i] += own[nearest == i].sum(0, dtype=np.int64)
+        yield pa.record_batch({"place": pa.array(np.arange(sums.size)), "n": pa.array(sums.ravel())})
+
+    found = points.mapInArrow(add, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    sums = np.zeros(centres.size)
+    sums[found["place"]] = found["n"]
+    sums = sums.reshape(centres.shape)
+    sums = np.where(sums.any(1, keepdims=True), sums, centres)
+    return sums / np.maximum(1e-9, np.linalg.norm(sums, axis=1, keepdims=True))
+
 
-    sample = (documents.filter(unit(F.col(key), "topics") < share).orderBy(F.xxhash64(key))
-              .select(F.col(text).alias("text")).mapInArrow(features, "vector binary").toPandas())
-    points = np.frombuffer(b"".join(sample["vector"]), np.float32).reshape(-1, FEATURES)
-    if not len(points):
+def learn_topics(documents: DataFrame, topics: int = 8, text: str = "text", key: str = "doc_id",
+                 rounds: int = 15) -> np.ndarray:
+    """Centres of ``topics`` groups of alike word use, by k-means over all documents.
+
+    Starting centres are drawn far from each other, so that a rare topic gets one as well.
+    """
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = np.round(term_features(batch["text"])[1] * SCALE).astype(np.int16)
+            yield pa.record_batch({"hash": batch["hash"], "vector": pa.array([v.tobytes() for v in vectors], pa.binary())})
+
+    points = stored(documents.select(F.xxhash64(key).alias("hash"), F.col(text).alias("text"))
+                    .mapInArrow(features, "hash long, vector binary"), "topic-features")
+    centres = np.zeros((0, FEATURES))
+    while len(centres) < topics and (start := _next_start(points, centres)) is not None:
+        centres = np.vstack([centres, start])
+    if not len(centres):
         return np.zeros((1, FEATURES))
-    centres = np.unique(points[:4 * topics], axis=0)
-    centres = centres[np.random.default_rng(5).permutation(len(centres))[:topics]]
     for _ in range(rounds):
-        nearest = (points @ centres.T).argmax(1)
-        sums = np.stack([points[nearest == i].sum(0) if (nearest == i).any() else c
-                         for i, c in enumerate(centres)])
-        centres = sums / np.maximum(1e-9, np.linalg.norm(sums, axis=1, keepdims=True))
+        before, centres = centres, _moved(points, centres)
+        if np.array_equal(before, centres):
+            break
     return centres
 
 
