@@ -143,6 +143,18 @@ def test_raking_meets_all_margins():
         assert np.allclose(weighted.sum(tuple(i for i in range(3) if i != axis)), target, atol=1e-6)
 
 
+def test_every_source_has_its_own_target(spark):
+    sources = [i for i in range(1100) for _ in range(1 + i % 3)]
+    documents = spark.createDataFrame([(i, "same words here", f"s{s}", "en") for i, s in enumerate(sources)],
+                                      "doc_id long, text string, source string, lang string")
+    wanted = {"source": {f"s{i}": 2.0 if i < 10 else 1.0 for i in range(1100)}}
+    found = mixture.mix_sources(documents, wanted, share=0.2).collect()
+    assert len({r.source for r in found if int(r.source[1:]) % 3 == 0}) > 50
+    for r in found:
+        i = int(r.source[1:])
+        assert abs(r._probability * (1 + i % 3) - (2 if i < 10 else 1) * 0.2 * len(sources) / 1110) < 1e-4
+
+
 def test_rare_topics_get_a_centre(spark):
     said = ["ball goal team match"] * 300 + ["flour sugar butter oven"] * 300 + ["comet orbit moon star", "", None]
     documents = frame(spark, list(enumerate(said)))

@@ -3,6 +3,9 @@
 The tokens of a corpus are counted by source, language and topic.  Raking finds one factor per
 value of each of the three so that the weighted counts meet the target share of every source,
 every language and every topic.  Documents are then sampled with the probability of their cell.
+
+Languages and topics are few, sources may be many.  So the sources' factors are found where their
+cells are, and only the counts by language and topic they add up to come back each round.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,10 +23,8 @@ from touchback.llm.sampling import unit
 from touchback.llm.tables import stored
 from touchback.llm.words import mix, slices, split_words
 
-MARGINS = ("source", "lang", "topic")
 FEATURES = 256
 SCALE = 32767  # of features stored as whole numbers
-OTHER = "(other)"
 
 
 def term_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,76 +126,126 @@ def flattened(shares: dict[str, float], power: float = 0.5) -> dict[str, float]:
 
 
 def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
-    """Factors for the cells of a three-way table that give each margin its target shares."""
+    """Factors for the cells of a table that give each margin its target shares."""
     factors = np.ones(cells.shape)
     for _ in range(rounds):
         furthest = 0.0
         for axis, target in enumerate(targets):
-            margin = (cells * factors).sum(tuple(i for i in range(3) if i != axis))
+            margin = (cells * factors).sum(tuple(i for i in range(cells.ndim) if i != axis))
             step = np.where(margin > 0, target / np.where(margin > 0, margin, 1), 1)
-            factors *= step.reshape([-1 if i == axis else 1 for i in range(3)])
+            factors *= step.reshape([-1 if i == axis else 1 for i in range(cells.ndim)])
             furthest = max(furthest, np.abs(step - 1).max(initial=0))
         if furthest < 1e-9:
             break
     return factors
 
 
-def inclusion(cells: np.ndarray, factors: np.ndarray, share: float) -> np.ndarray:
-    """Probabilities in proportion to the factors that keep ``share`` of all tokens.
+def _cell_factors(batch: pa.RecordBatch, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place, count and factor of the sources' cells, given the factors of languages and topics."""
+    lengths = pc.list_value_length(batch["cells"]).to_numpy()
+    flat = batch["cells"].flatten()
+    place, n = flat.field("place").to_numpy(), flat.field("n").to_numpy()
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    margin = np.bincount(row, n * factors[place], len(lengths))
+    own = np.where(margin > 0, batch["goal"].to_numpy() / np.where(margin > 0, margin, 1), 1)
+    return row, place, n, own[row] * factors[place]
+
+
+def rake_sources(sources: DataFrame, targets: list[np.ndarray], rounds: int = 50) -> np.ndarray:
+    """Factors of languages x topics that meet their targets once every source has met its own.
+
+    Targets that contradict each other have no such factors; it ends when the counts no longer change.
+    """
+    shape = [len(t) for t in targets]
+    factors, before = np.ones(shape), np.zeros(shape)
+    for _ in range(rounds):
+        def add(batches: Iterator[pa.RecordBatch], given: np.ndarray = factors.ravel()) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(given))
+            for batch in batches:
+                _, place, n, factor = _cell_factors(batch, given)
+                total += np.bincount(place, n * factor, len(given))
+            yield pa.record_batch({"place": pa.array(np.arange(len(total))), "n": pa.array(total)})
+
+        found = sources.mapInArrow(add, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+        table = np.zeros(factors.size)
+        table[found["place"]] = found["n"]
+        table = table.reshape(shape)
+        if np.abs(table - before).max() < 1e-7:
+            break
+        before = table
+        factors = factors * rake(table, targets)
+    return factors
+
+
+def inclusion_scale(cells: DataFrame, share: float) -> float:
+    """What to multiply the factors by so that, as probabilities, they keep ``share`` of all tokens.
 
     A cell that would need more than all its documents is kept whole, and the others make up for it.
     """
-    low, high = 0.0, 1.0 / max(1e-12, factors[cells > 0].min(initial=1.0))
-    for _ in range(100):
-        scale = (low + high) / 2
-        low, high = (low, scale) if (cells * np.minimum(1, scale * factors)).sum() > share * cells.sum() else (scale, high)
-    return np.minimum(1, high * factors)
+    least, total = cells.agg(F.min(F.when((F.col("n") > 0) & (F.col("factor") > 0), F.col("factor"))), F.sum("n")).first()
+    low, high = 1e-12, 1 / max(1e-12, least or 1.0)
+    while high > low * (1 + 1e-6):
+        scales = np.geomspace(low, high, 34)
+        kept = cells.agg(*[F.sum(F.col("n") * F.least(F.lit(1.0), F.col("factor") * float(x))) for x in scales[1:-1]]).first()
+        at = sum(k <= share * total for k in kept)
+        low, high = scales[at], scales[at + 1]
+    return float(high)
 
 
 def mix_sources(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None,
-                share: float = 0.5, topics: int = 8, named_sources: int = 1000, seed: str = "mixture",
+                share: float = 0.5, topics: int = 8, seed: str = "mixture",
                 source: str = "source", lang: str = "lang", text: str = "text",
                 key: str = "doc_id") -> DataFrame:
     """Sample about ``share`` of the corpus's words so that sources, languages and topics meet targets.
 
     ``targets`` maps ``source``, ``lang`` or ``topic`` to the shares wanted; a margin without targets
-    gets the square roots of its observed shares.  The ``named_sources`` largest sources have
-    targets of their own and all further ones share one, which bounds the table of cells; no
-    document is left out of it.  A null source or language is a value like any other.  Returns the
-    sampled rows with all their columns and ``_topic``, ``_tokens`` and ``_probability``.
+    gets the square roots of its observed shares.  A null source or language is a value like any
+    other.  Returns the sampled rows with all their columns and ``_topic``, ``_tokens`` and
+    ``_probability``.
     """
+    spark, targets = documents.sparkSession, targets or {}
     rows = with_topics(documents, learn_topics(documents, topics, text=text, key=key), text)
 
-    def named(column: Column) -> Column:
-        return F.coalesce(column.cast("string"), F.lit("(none)"))
-
-    counts = (rows.groupBy(named(F.col(source)).alias("source"), named(F.col(lang)).alias("lang"),
-                           F.col("_topic").alias("topic")).agg(F.sum("_tokens").alias("n")))
-    counts = counts.persist()
-    largest = [r[0] for r in counts.groupBy("source").agg(F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "source").limit(named_sources).collect()]
-    group = F.when(F.col("source").isin(largest), F.col("source")).otherwise(OTHER)
-    table = (counts.groupBy(group.alias("source"), "lang", "topic").agg(F.sum("n").alias("n"))
-             .orderBy(*MARGINS).toPandas())
-    counts.unpersist()
-    if not len(table) or not table["n"].sum():
+    def named(column: str) -> Column:
+        return F.coalesce(F.col(column).cast("string"), F.lit("(none)"))
+
+    counts = stored(rows.groupBy(named(source).alias("_s"), named(lang).alias("_l"), F.col("_topic").alias("_t"))
+                    .agg(F.sum("_tokens").cast("double").alias("n")), "mixture-counts")
+    table = counts.groupBy("_l", "_t").agg(F.sum("n").alias("n")).orderBy("_l", "_t").toPandas()
+    total = float(table["n"].sum())
+    if not total:
         return rows.withColumn("_probability", F.lit(1.0))
-    codes = [np.unique(table[m], return_inverse=True) for m in MARGINS]
-    cells = np.zeros([len(names) for names, _ in codes])
-    cells[tuple(at for _, at in codes)] = table["n"] / table["n"].sum()
-    wanted = []
-    for axis, (margin, (names, _)) in enumerate(zip(MARGINS, codes, strict=True)):
-        observed = dict(zip(names, cells.sum(tuple(i for i in range(3) if i != axis)), strict=True))
-        goal = (targets or {}).get(margin) or flattened(observed)
-        goal = np.array([goal.get(n, 0.0) for n in names])
+    names, wanted = [], []
+    for margin, column in (("lang", "_l"), ("topic", "_t")):
+        observed = table.groupby(column)["n"].sum() / total
+        goal = targets.get(margin) or flattened(observed.to_dict())
+        goal = np.array([goal.get(x, 0.0) for x in observed.index])
+        names.append(observed.index.to_list())
         wanted.append(goal / max(1e-12, goal.sum()))
-    chances = inclusion(cells, rake(cells, wanted), share)
-    table["_probability"] = chances[tuple(at for _, at in codes)]
-    # One row for each cell: at most (named sources + 1) x languages x topics.
-    weights = documents.sparkSession.createDataFrame(
-        table[[*MARGINS, "_probability"]].values.tolist(),
-        "_s string, _l string, _t string, _probability double")
-    own = named(F.col(source))
-    return (rows.join(F.broadcast(weights), (F.when(own.isin(largest), own).otherwise(OTHER) == F.col("_s"))
-                      & (named(F.col(lang)) == F.col("_l")) & (F.col("_topic") == F.col("_t")))
+    places = spark.createDataFrame([(x, y, i * len(names[1]) + j) for i, x in enumerate(names[0])
+                                    for j, y in enumerate(names[1])], "_l string, _t string, place long")
+    sources = (counts.join(F.broadcast(places), ["_l", "_t"]).groupBy("_s")
+               .agg(F.collect_list(F.struct("place", (F.col("n") / total).alias("n"))).alias("cells"),
+                    F.sqrt(F.sum("n")).alias("goal")))
+    if targets.get("source"):
+        goals = spark.createDataFrame([(k, float(v)) for k, v in targets["source"].items()], "_s string, goal double")
+        sources = sources.drop("goal").join(goals, "_s", "left").fillna(0.0, ["goal"])
+    sources = stored(sources, "mixture-sources")
+    goals = sources.agg(F.sum("goal")).first()[0]
+    sources = sources.withColumn("goal", F.col("goal") / max(1e-12, goals))
+    factors = rake_sources(sources, wanted).ravel()
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, place, n, factor = _cell_factors(batch, factors)
+            yield pa.record_batch({"_s": batch["_s"].take(pa.array(row)), "place": pa.array(place),
+                                   "n": pa.array(n), "factor": pa.array(factor)})
+
+    cells = stored(sources.mapInArrow(spread, "_s string, place long, n double, factor double"), "mixture-factors")
+    chance = F.least(F.lit(1.0), F.col("factor") * inclusion_scale(cells, share))
+    # Stored, so that its size is known: Spark broadcasts it unless the sources are very many.
+    weights = stored(cells.join(F.broadcast(places), "place").select("_s", "_l", "_t", chance.alias("_probability")),
+                     "mixture-weights")
+    return (rows.join(weights, (named(source) == F.col("_s")) & (named(lang) == F.col("_l"))
+                      & (F.col("_topic") == F.col("_t")))
             .filter(unit(F.col(key), seed) < F.col("_probability")).drop("_s", "_l", "_t"))
