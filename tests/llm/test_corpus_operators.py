@@ -128,6 +128,14 @@ def test_toxicity_sees_through_disguise_and_spares_exceptions():
     assert lexicon.score("a clown fish") == lexicon.score("") == lexicon.score(None) < 0.1
 
 
+def test_toxic_terms_are_learned_where_toxic_texts_are_rare(spark):
+    # A made-up insult in all of 10 toxic texts and in 12 of 400 clean ones.
+    said = [(f"zorp {i}", 1) for i in range(10)] + [(f"zorp {i}" if i < 22 else f"fine {i}", 0) for i in range(10, 410)]
+    documents = frame(spark, [(i, t) for i, (t, _) in enumerate(said)])
+    labels = spark.createDataFrame([(i, x) for i, (_, x) in enumerate(said)], "doc_id long, toxic int")
+    assert any("zorp".startswith(t.strip()) for t in toxicity.learn_lexicon(documents, labels).weights)
+
+
 def test_equal_texts_have_equal_fingerprints(spark, texts):
     documents = frame(spark, texts)
     band = imatch.frequency_band(documents, least=0.01, most=0.5)

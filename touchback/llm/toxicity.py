@@ -165,8 +165,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, text: str = "text", l
 
     totals = (sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term")
               .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .filter((F.col("toxic") >= least_docs) | (F.col("term") == ""))
-              .filter((F.col("toxic") > F.col("clean")) | (F.col("term") == "")).toPandas())
+              .filter((F.col("toxic") >= least_docs) | (F.col("term") == "")).toPandas())
     toxic, clean = (Counter(dict(zip(totals["term"], totals[c].tolist(), strict=True)))
                     for c in ("toxic", "clean"))
     n_toxic, n_clean = toxic.pop("", 0), clean.pop("", 0)
