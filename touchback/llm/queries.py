@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchback.llm import (
-    decontamination, imatch, language_id, line_dedup, minhash, mixture, substring_dedup, token_counts, toxicity,
+    bpe, decontamination, imatch, kmeans, language_id, line_dedup, merkle, minhash, mixture, substring_dedup,
+    token_counts, toxicity,
 )
 from touchback.llm.sampling import held_out
 
@@ -106,3 +107,40 @@ def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or as a paraphrase."""
     return decontamination.find_contamination(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle manifest of the documents, and whether it notices texts that lost their line feeds.
+
+    The texts of half of the documents, chosen by id, are altered; each document's proof is then
+    worked out again from what its text has become.
+    """
+    documents = _read(spark, root, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    found = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = merkle.leaf_digest([found if c == "text" else F.col(c) for c in columns])
+    manifest = merkle.build_manifest(documents, columns, carry={"tampered": tampered})
+    folded = manifest.withColumn("folded_root", merkle.root_from(F.col("tampered"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias(
+        "proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to, for the word-end tokenizer."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = bpe.decode_ids(bpe.encode_texts(_read(spark, root, "documents"), path), path)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding, with how tight its cluster and the whole clustering are."""
+    members, centroids = kmeans.cluster_vectors(_read(spark, root, "embeddings"))
+    tightness = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    whole = members.agg(F.sum("distance").alias("inertia"))
+    # One row per centroid, so the table is as small as the list of centroids.
+    about = centroids.join(tightness, "cluster").join(F.broadcast(whole)).select(
+        "cluster", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return members.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
