@@ -300,6 +300,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFram
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array([names.get(i) for i in range(max(names) + 1)], pa.large_string())
+        blank = pa.scalar(" ", pa.large_string())
         for batch in batches:
             packed = [x or b"" for x in batch["ids"].to_pylist()]
             found = np.frombuffer(b"".join(packed), "<u4")
@@ -307,8 +308,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFram
             real = np.isin(found, np.fromiter(names, np.uint32)) if len(names) <= max(names) \
                 else found < len(names)
             bounds = np.r_[0, np.cumsum(real)][bounds]
-            lists = pa.LargeListArray.from_arrays(bounds, tokens.take(pa.array(found[real])))
-            yield pa.record_batch({"row": batch["row"], "decoded": pc.binary_join(lists, " ").cast(pa.string())})
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), tokens.take(pa.array(found[real])))
+            yield pa.record_batch({"row": batch["row"], "decoded": pc.binary_join(lists, blank).cast(pa.string())})
 
     rows = encoded.select(F.struct("*").alias("row"), F.col(ids).alias("ids"))
     kind = rows.schema["row"].dataType.simpleString()

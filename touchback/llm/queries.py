@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchback.llm import (
@@ -138,9 +138,9 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Cluster of every embedding, with how tight its cluster and the whole clustering are."""
     members, centroids = kmeans.cluster_vectors(_read(spark, root, "embeddings"))
     tightness = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    whole = members.agg(F.sum("distance").alias("inertia"))
-    # One row per centroid, so the table is as small as the list of centroids.
-    about = centroids.join(tightness, "cluster").join(F.broadcast(whole)).select(
-        "cluster", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    # One row per centroid: one window over them all, and a table that is safe to broadcast.
+    about = centroids.join(tightness, "cluster").select(
+        "cluster", "cluster_inertia", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
     return members.join(F.broadcast(about), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
