@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 NEVER = np.iinfo(np.int64).max
 # Words whose tokens a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+ROWS = 256       # texts worked on at once, which bounds the words and tokens held
 WORD_END = 256  # added to the last byte of a word
 
 
@@ -276,8 +277,8 @@ def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", key:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(definition)
         for batch in batches:
-            for start in range(0, len(batch), 256):  # bounds the words held at once
-                part = batch.slice(start, 256)
+            for start in range(0, len(batch), ROWS):
+                part = batch.slice(start, ROWS)
                 yield pa.record_batch({"key": part["key"], "ids": pa.array(
                     encoder.encode([x or "" for x in part["text"].to_pylist()]), pa.binary())})
 
@@ -297,19 +298,18 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFram
         raise ValueError("only tokenizers without a decoder of their own are supported")
     names = {**parts["model"]["vocab"], **{t["content"]: t["id"] for t in parts["added_tokens"]}}
     names = {i: name for name, i in names.items()}
+    known = np.array(sorted(names), np.uint32)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array([names.get(i) for i in range(max(names) + 1)], pa.large_string())
         blank = pa.scalar(" ", pa.large_string())
-        for batch in batches:
-            packed = [x or b"" for x in batch["ids"].to_pylist()]
+        for part in (batch.slice(start, ROWS) for batch in batches for start in range(0, len(batch), ROWS)):
+            packed = [x or b"" for x in part["ids"].to_pylist()]
             found = np.frombuffer(b"".join(packed), "<u4")
-            bounds = np.cumsum([0, *(len(x) // 4 for x in packed)])
-            real = np.isin(found, np.fromiter(names, np.uint32)) if len(names) <= max(names) \
-                else found < len(names)
-            bounds = np.r_[0, np.cumsum(real)][bounds]
+            real = np.isin(found, known)
+            bounds = np.r_[0, np.cumsum(real)][np.cumsum([0, *(len(x) // 4 for x in packed)])]
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), tokens.take(pa.array(found[real])))
-            yield pa.record_batch({"row": batch["row"], "decoded": pc.binary_join(lists, blank).cast(pa.string())})
+            yield pa.record_batch({"row": part["row"], "decoded": pc.binary_join(lists, blank).cast(pa.string())})
 
     rows = encoded.select(F.struct("*").alias("row"), F.col(ids).alias("ids"))
     kind = rows.schema["row"].dataType.simpleString()
