@@ -130,3 +130,14 @@ def implied_probability(odds) -> Column:
     """Implied probability of American odds; NULL for NULL or zero odds."""
     o = _c(odds).cast("double")
     return F.when(o < 0, -o / (-o + 100.0)).when(o > 0, 100.0 / (o + 100.0))
+
+
+def bet_profit(margin, odds) -> Column:
+    """Profit on one unit at American odds: the bet wins on a positive margin and is returned on zero.
+
+    NULL without a margin or without odds (zero odds are none).
+    """
+    m, o = _c(margin), _c(odds)
+    won = F.when(o > 0, o / 100.0).otherwise(100.0 / -o)
+    return (F.when(m.isNull() | o.isNull() | (o == 0), None)
+            .when(m > 0, won).when(m < 0, -1.0).otherwise(0.0).cast("double"))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchback.functions import football as fb
+from touchback.functions.text import number_after, number_before, stripped
+from touchback.operators.joins import running_totals
 from touchback.operators.plays import dedupe_plays
 
 GAME_COLUMNS = ("season", "week", "season_type", "home_team", "away_team",
@@ -131,3 +133,29 @@ def games_misfiled_season(plays: DataFrame) -> DataFrame:
     dated = dated.withColumn("derived_season", fb.season_of("game_date"))
     return dated.where(F.col("derived_season").isNull()
                        | (F.col("derived_season") != F.col("season")))
+
+
+def game_weather(plays: DataFrame) -> DataFrame:
+    """One row per game: conditions, temperature, humidity, wind, rain flag and temperature decile.
+
+    Readings come from the game's latest delivered row; what its number columns lack is read from
+    the weather text.  The decile says how many tenths of the games with a reading were colder.
+    """
+    reading = F.max_by(F.struct("weather", "temp", "wind"), F.struct("ingested_at", "play_id"))
+    games = plays.groupBy("game_id").agg(reading.alias("r")).select("game_id", "r.*")
+    conditions = stripped(F.substring_index("weather", "Temp:", 1))
+    games = games.select(
+        "game_id", F.when(conditions != "", conditions).alias("conditions"),
+        F.coalesce("temp", number_after("weather", "Temp:")).alias("temperature"),
+        number_after("weather", "Humidity:").alias("humidity"),
+        F.coalesce("wind", number_before("weather", "mph")).alias("wind_speed"),
+        F.contains(F.lower("weather"), F.lit("rain")).cast("int").alias("is_rain"))
+    counts = (games.where("temperature IS NOT NULL").groupBy("temperature").agg(F.count("*").alias("n"))
+              .withColumn("all", F.lit(1)))
+    ranked = running_totals(counts, ["all"], F.col("temperature"), ["n"])
+    total = ranked.groupBy("all").agg(F.sum("n").alias("total"))
+    colder = F.col("n_cum") - F.col("n")
+    deciles = ranked.join(total, "all").select(
+        "temperature", (F.floor(10 * colder / F.col("total")) + 1).cast("int").alias("temp_decile"))
+    return games.join(deciles, "temperature", "left").select(
+        "game_id", "conditions", "temperature", "humidity", "wind_speed", "is_rain", "temp_decile")

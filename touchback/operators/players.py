@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchback.functions.text import stripped
 from touchback.sources.schemas import WEEKLY_MEASURES
 
 # More than this many non-missing completion rows makes a player-season "qualified".
@@ -55,7 +56,7 @@ def top_fantasy_weeks(weekly: DataFrame, n: int = 10) -> DataFrame:
 def namesake_collisions(weekly: DataFrame) -> DataFrame:
     """Display names (trimmed) shared by several player ids, with the sorted ids."""
     pairs = (weekly.where(F.col("player_id").isNotNull() & F.col("player_display_name").isNotNull())
-             .select(F.trim("player_display_name").alias("display_name"), "player_id").distinct())
+             .select(stripped("player_display_name").alias("display_name"), "player_id").distinct())
     return (pairs.groupBy("display_name")
             .agg(F.count("*").alias("n_ids"), F.array_sort(F.collect_list("player_id"))
                  .alias("player_ids"))

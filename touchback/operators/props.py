@@ -15,13 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchback.functions import football as fb
-from touchback.functions.text import clean_line, clean_odds, stat_from_url
+from touchback.functions.text import clean_line, clean_odds, merge_name, stat_from_url
 from touchback.operators.html_pages import outcome_labels, player_entries
 
 # The eight statistics of the wide props table, in column order.
 WIDE_STATS = ("receptions", "rec_yards", "rec_tds", "rush_yards", "rush_tds", "pass_yards",
               "pass_tds", "qb_ints")
 
+# The weekly measure that settles each of them, and what one unit is worth in fantasy points.
+SETTLED_BY = dict(zip(WIDE_STATS, (
+    "receptions", "receiving_yards", "receiving_tds", "rushing_yards", "rushing_tds", "passing_yards",
+    "passing_tds", "interceptions"), strict=True))
+FANTASY_WEIGHTS = dict(zip(WIDE_STATS, (1.0, 0.1, 6.0, 0.1, 6.0, 0.04, 4.0, -2.0), strict=True))
+
 RAW_ENTRY_SCHEMA = (
     "page_id bigint, pos int, stat string, player_name string, over_label string, "
     "over_odds_text string, under_label string, under_odds_text string, "
@@ -147,3 +153,47 @@ def prop_market_hold(latest: DataFrame) -> DataFrame:
     p_under = fb.implied_probability("under_odds")
     return latest.select("player_name", "stat", p_over.alias("p_over"),
                          p_under.alias("p_under"), (p_over + p_under - 1).alias("hold"))
+
+
+def season_totals(weekly: DataFrame, season: int) -> DataFrame:
+    """Regular-season total of each quoted statistic per player: (player_id, stat, actual).
+
+    A repeated week counts once; missing values are skipped, and a total of none is NULL.
+    """
+    weeks = (weekly.where((F.col("season") == season) & (F.col("season_type") == "REG"))
+             .dropDuplicates(["player_id", "season", "week"]))
+    sums = weeks.groupBy("player_id").agg(*[F.sum(m).alias(s) for s, m in SETTLED_BY.items()])
+    return sums.unpivot("player_id", list(SETTLED_BY), "stat", "actual")
+
+
+def settle_props(entries: DataFrame, candidates: DataFrame, totals: DataFrame) -> DataFrame:
+    """What one unit on each side of every quoted season prop returned.
+
+    ``candidates`` gives the player behind a name (:func:`touchback.operators.names.player_candidates`).
+    Quotes of one player share a key, but both lookups hold one row per key, so a much quoted player
+    only makes adaptive execution split the quotes.
+    """
+    quotes = (entries.where(F.col("stat").isin(list(SETTLED_BY)))
+              .withColumn("merge_name", merge_name("player_name"))
+              .join(candidates.select("merge_name", "player_id"), "merge_name", "left")
+              .join(totals, ["player_id", "stat"], "left"))
+    margin = {"over": F.col("actual") - F.col("over_line"), "under": F.col("under_line") - F.col("actual")}
+    return quotes.select("page_id", "pos", "player_name", "stat", "player_id", "actual", *[
+        fb.bet_profit(margin[side], f"{side}_odds").alias(f"{side}_return") for side in margin])
+
+
+def market_projections(projections: DataFrame, entries: DataFrame) -> DataFrame:
+    """Fantasy points that each projected player's latest lines amount to, against the projection.
+
+    Lines are matched by merged name, so namesakes in the projections share them.
+    """
+    quotes = (entries.where(F.col("stat").isin(list(FANTASY_WEIGHTS)) & F.col("over_line").isNotNull())
+              .withColumn("merge_name", merge_name("player_name")).where("merge_name <> ''"))
+    lines = quotes.groupBy("merge_name", "stat").agg(F.max_by("over_line", _latest_order()).alias("line"))
+    weight = F.create_map(*[F.lit(x) for pair in FANTASY_WEIGHTS.items() for x in pair])[F.col("stat")]
+    market = lines.groupBy("merge_name").agg(F.count("*").cast("int").alias("n_stats"),
+                                             F.sum(F.col("line") * weight).alias("market_points"))
+    return (projections.withColumn("merge_name", merge_name("player")).join(market, "merge_name", "left")
+            .select("list_order", "player", "position", "projected_points",
+                    F.coalesce("n_stats", F.lit(0)).alias("n_stats"), "market_points",
+                    (F.col("market_points") - F.col("projected_points")).alias("difference")))

@@ -43,6 +43,12 @@ def plays_with_team_names(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "teams"))
 
 
+def game_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Weather of every game as model features."""
+    return G.game_weather(read_table(spark, root, "plays", ["game_id", "play_id", "ingested_at", "weather",
+                                                            "temp", "wind"]))
+
+
 def draft_targets(spark: SparkSession, root: str) -> DataFrame:
     """The two abandoned baseline targets per game, kept for audit."""
     return G.draft_targets(read_plays(spark, root))
@@ -175,3 +181,23 @@ SELECT game_id, play_id, coalesce(temp, mt) AS temp, coalesce(wind, mw) AS wind,
        coalesce(weather, 'missing') AS weather, coalesce(roof, 'missing') AS roof
 FROM d, m
 """
+
+
+GAME_WEATHER_SQL = r"""
+WITH latest AS (
+  SELECT game_id, weather, temp, wind FROM plays
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY ingested_at DESC, play_id DESC) = 1
+), read AS (
+  SELECT game_id, weather,
+         NULLIF(regexp_replace(split_part(weather, 'Temp:', 1), '^\s+|\s+$', '', 'g'), '') AS conditions,
+         COALESCE(temp, TRY_CAST(regexp_extract(weather, 'Temp:\s*(-?[0-9]+(\.[0-9]+)?)', 1) AS DOUBLE)) AS temperature,
+         TRY_CAST(regexp_extract(weather, 'Humidity:\s*(-?[0-9]+(\.[0-9]+)?)', 1) AS DOUBLE) AS humidity,
+         COALESCE(wind, TRY_CAST(regexp_extract(weather, '(-?[0-9]+(\.[0-9]+)?)\s*mph', 1) AS DOUBLE)) AS wind_speed
+  FROM latest
+)
+SELECT game_id, conditions, temperature, humidity, wind_speed,
+       CAST(lower(weather) LIKE '%rain%' AS INTEGER) AS is_rain,
+       CASE WHEN temperature IS NOT NULL THEN CAST(1 + floor(
+         10 * (rank() OVER (ORDER BY temperature NULLS LAST) - 1) / count(temperature) OVER ()) AS INTEGER) END AS temp_decile
+FROM read
+"""

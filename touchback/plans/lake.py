@@ -9,15 +9,19 @@ back from storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchback.operators import audit as A
+from touchback.operators import warehouse as W
 from touchback.session import fresh_path, keyed_path
 from touchback.sources import lake as L
 from touchback.sources.schemas import ROSTERS
 from touchback.sources.tables import read_plays, read_table
+from touchback.sources.warehouse import publish_tables
 
 # Roster columns that hold names or codes and are never converted.
 ROSTER_TEXT_COLUMNS = ("player_id", "player_name", "first_name", "last_name", "team", "position",
@@ -67,6 +71,18 @@ def refresh_team_lookup(spark: SparkSession, root: str, path: str | None = None)
     return _refresh(spark, root, "teams", path)
 
 
+def build_warehouse(spark: SparkSession, root: str, database: str = "warehouse") -> DataFrame:
+    """Publish team, player and game dimensions with play and player-week facts as catalog tables.
+
+    Returns how many rows each table holds and how many of them name an unknown team.
+    """
+    tables = publish_tables(spark, W.star_schema(
+        *[read_table(spark, root, name) for name in ("teams", "plays", "player_weeks", "rosters")]), database)
+    counts = [W.count_orphans(rows, W.TEAM_COLUMNS[name], tables["dim_team"]).select(
+        F.lit(name).alias("table_name"), "n_rows", "n_orphans") for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def load_play_seasons(spark: SparkSession, root: str, path: str | None = None,
                       seasons="all", current_season: int = LOAD_CURRENT_SEASON,
                       fmt: str = "json", dry_run: bool = False) -> DataFrame:
@@ -236,3 +252,27 @@ WITH c AS (
 )
 SELECT * FROM c WHERE reason IS NOT NULL
 """
+
+
+# Rows and unknown team codes of each warehouse table.
+BUILD_WAREHOUSE_SQL = """
+WITH play AS (
+  SELECT * FROM plays
+  QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
+), game AS (
+  SELECT * FROM plays
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY ingested_at DESC, play_id DESC) = 1
+), codes AS (SELECT list(team_abbr) AS known FROM teams)
+SELECT 'dim_team' AS table_name, count(*) AS n_rows, 0 AS n_orphans FROM teams
+UNION ALL
+SELECT 'dim_player', count(DISTINCT player_id), 0
+FROM (SELECT player_id FROM player_weeks UNION ALL SELECT player_id FROM rosters)
+UNION ALL
+SELECT 'dim_game', count(*), count(*) FILTER (NOT list_contains(known, home_team) OR NOT list_contains(known, away_team))
+FROM game, codes
+UNION ALL
+SELECT 'fact_play', count(*), count(*) FILTER (NOT list_contains(known, posteam)) FROM play, codes
+UNION ALL
+SELECT 'fact_player_week', count(*), count(*) FILTER (NOT list_contains(known, recent_team))
+FROM (SELECT DISTINCT ON (player_id, season, week) * FROM player_weeks), codes
+"""

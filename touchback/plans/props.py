@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchback.operators import props as PR
-from touchback.session import fresh_path
+from touchback.operators.names import player_candidates, resolve_names
+from touchback.session import fresh_path, keyed_path
+from touchback.sources.lake import replace_table
 from touchback.sources.tables import read_table
 
+# The season that the saved pages quote.
+PROPS_SEASON = 2022
+
 
 def _entries(spark, root) -> DataFrame:
     return PR.extract_prop_rows(read_table(spark, root, "prop_pages"))
@@ -49,3 +55,29 @@ def prop_market_hold(spark: SparkSession, root: str) -> DataFrame:
 def extract_outcome_labels(spark: SparkSession, root: str) -> DataFrame:
     """Outcome labels inside expanded accordions of saved pages."""
     return PR.extract_outcome_labels(read_table(spark, root, "prop_pages"))
+
+
+def _candidates(spark, root) -> DataFrame:
+    return player_candidates(read_table(spark, root, "player_weeks"), read_table(spark, root, "rosters"))
+
+
+def resolve_player_names(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Lookup table from every name in projections, drafts and saved pages to its player id."""
+    names = {"projections": read_table(spark, root, "projections").select("player"),
+             "draft_picks": read_table(spark, root, "draft_picks").select("player"),
+             "prop_pages": _entries(spark, root).select("player_name")}
+    parts = [df.toDF("name").withColumn("source", F.lit(source)) for source, df in names.items()]
+    resolved = resolve_names(parts[0].unionByName(parts[1]).unionByName(parts[2]), _candidates(spark, root))
+    return replace_table(resolved, path or keyed_path(spark, "player_names", root))
+
+
+def settle_player_props(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every season-long quote settled against the player's real total, stored and read back."""
+    totals = PR.season_totals(read_table(spark, root, "player_weeks"), PROPS_SEASON)
+    settled = PR.settle_props(_entries(spark, root), _candidates(spark, root), totals)
+    return replace_table(settled, path or keyed_path(spark, "settled_props", root))
+
+
+def market_projections(spark: SparkSession, root: str) -> DataFrame:
+    """Fantasy points implied by current prop lines beside each player's projection."""
+    return PR.market_projections(read_table(spark, root, "projections"), _entries(spark, root))
