@@ -29,7 +29,8 @@ COVER_CLASS_FEATURES = COVER_FEATURES + ("is_half_point_spread",)
 # Play context carried next to the features for scoring and reports.
 COVER_CONTEXT = (
     "game_id", "play_id", "season", "season_type", "week", "qtr", "home_team", "away_team",
-    "posteam", "posteam_type", "result", "spread_line", "ingested_at")
+    "posteam", "posteam_type", "result", "spread_line", "total", "total_line", "total_home_score",
+    "total_away_score", "ingested_at")
 
 
 def dedupe_plays(plays: DataFrame) -> DataFrame:
@@ -162,3 +163,20 @@ def game_timeline(plays: DataFrame, game_id: str) -> DataFrame:
     return numbered.select(
         F.col("seq").cast("int").alias("seq"), "play_id", "qtr", "time", "posteam", "play_type",
         "score_differential", "spread_line_differential")
+
+
+# What decides whether a game ends over its total line, as known when a play starts.
+TOTAL_FEATURES = (
+    "points_needed", "ahead_of_pace", "total_line", "game_seconds_remaining", "score_gap", "spread_size",
+    "yardline_100", "down")
+
+
+def total_features(rows: DataFrame) -> DataFrame:
+    """Add ``TOTAL_FEATURES`` to plays, from the running score only; final scores have no part in them."""
+    points = F.coalesce("total_home_score", F.lit(0)) + F.coalesce("total_away_score", F.lit(0))
+    played = 1 - F.col("game_seconds_remaining") / 3600.0
+    return rows.withColumns({
+        "points_needed": F.col("total_line") - points,
+        "ahead_of_pace": points - F.col("total_line") * played,
+        "score_gap": F.abs("score_differential").cast("double"),
+        "spread_size": F.abs("spread_line")})

@@ -96,9 +96,8 @@ def tune_cover_model(spark: SparkSession, root: str, path: str | None = None,
 
     Folds come from a hash of the game id, so no game is in two folds.  The
     training rows are written once and every fit reads that copy; the fits are
-    independent Spark jobs submitted ``parallelism`` at a time.  The stopping games
-    of the training rows settle the number of rounds once for each penalty, so
-    candidates whose boosting stops within both tree budgets share their fits.
+    independent Spark jobs submitted ``parallelism`` at a time.  Each fit stops on
+    games of its own training folds, and both tree budgets are read off it.
     Ties go to the earlier candidate.
     """
     base = path or fresh_path(spark, "cover_tuning")
@@ -114,28 +113,31 @@ def tune_cover_model(spark: SparkSession, root: str, path: str | None = None,
                                 feature_sample="0.75", min_gain=min_gain,
                                 min_rows_per_leaf=max(1, int(round(4 * reg_lambda))))
 
-    def areas(reg_lambda):
-        return MC.stopping_areas(train, settings_of(reg_lambda, max(t for lam, t in grid if lam == reg_lambda)))
-
-    def fold_auc(fit):
-        """ROC AUC on one fold of the model fitted on the others."""
-        reg_lambda, rounds, k = fit
-        model = MC.fit_cover_rounds(train.where(F.col("fold") != k), settings_of(reg_lambda, rounds), rounds)
-        held = MC.positive_probability(model, train.where(F.col("fold") == k))
-        auc = M.roc_auc(held.withColumnsRenamed({"cover_prob": "p", "cover_result": "y"}),
-                        by=()).first()["roc_auc"]
-        return auc if auc is not None else float("nan")
-
-    penalties = list(dict.fromkeys(lam for lam, _ in grid))
+    train = train.where(F.col("result").isNotNull())
+
+    def fold_aucs(fit):
+        """ROC AUC on one fold, for each tree budget, of a model boosted on the others."""
+        reg_lambda, k = fit
+        budgets = [trees for lam, trees in grid if lam == reg_lambda]
+        fitted = MC.boost(train.where(F.col("fold") != k), settings_of(reg_lambda, max(budgets)))
+        held, found = train.where(F.col("fold") == k), {}
+        for trees in budgets:
+            rounds = MC.rounds_within(fitted.areas, trees)
+            if rounds not in found:
+                scored = MC.positive_probability(fitted.within(trees), held)
+                found[rounds] = M.roc_auc(scored.withColumnsRenamed({"cover_prob": "p", "cover_result": "y"}),
+                                          by=()).first()["roc_auc"]
+            auc = found[rounds]
+            aucs[reg_lambda, trees, k] = auc if auc is not None else float("nan")
+
+    aucs = {}
+    fits = [(lam, k) for lam in dict.fromkeys(lam for lam, _ in grid) for k in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        by_penalty = dict(zip(penalties, pool.map(areas, penalties), strict=True))
-        rounds = {(lam, trees): MC.rounds_within(by_penalty[lam], trees) for lam, trees in grid}
-        fits = list(dict.fromkeys((lam, n, k) for (lam, _), n in rounds.items() for k in range(folds)))
-        aucs = dict(zip(fits, pool.map(fold_auc, fits), strict=True))
-    results = [(i, lam, trees, sum(aucs[lam, rounds[lam, trees], k] for k in range(folds)) / folds)
+        list(pool.map(fold_aucs, fits))
+    results = [(i, lam, trees, sum(aucs[lam, trees, k] for k in range(folds)) / folds)
                for i, (lam, trees) in enumerate(grid)]
     best = max(results, key=lambda r: (r[3], -r[0]))
-    model = MC.fit_cover_rounds(train, settings_of(best[1], best[2]), rounds[best[1], best[2]])
+    model = MC.fit_cover_model(train, settings_of(best[1], best[2]))
     MC.save_model(model, f"{base}/best_model")
     table = spark.createDataFrame(
         [(lam, trees, auc, idx == best[0]) for idx, lam, trees, auc in results],
