@@ -27,7 +27,8 @@ RANK = 96
 COMMON, COMMON_BLOCKS = 0.005, 100
 LEAST_COSINE = 0.35
 LEAST_COVER = 0.35  # of the latent weight of an item's part that a passage must show
-PARTS_AT_ONCE = 2000  # looked up together, which bounds memory
+PARTS_AT_ONCE = 64  # looked up together, which bounds memory
+MARKS = 512  # bits that stand for the terms of a block when candidates are sifted
 COPIED, PARAPHRASED = 0.75, 0.5  # shares of an item's words found in order; the lower needs the answer
 
 
@@ -56,13 +57,13 @@ class Items:
         return np.repeat(np.arange(len(cut)), [len(c) for c in cut]), [part for c in cut for part in c]
 
 
-def known_terms(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Blocks of words: first block of each text (and the end), then block and term of known words."""
+def known_terms(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks of words: first block of each text (and the end), then block, term and place of known words."""
     blocks = np.r_[0, np.cumsum(-(-np.diff(words.first) // BLOCK))]
     text = words.text_of()
     term = np.minimum(np.searchsorted(vocabulary, words.hash), len(vocabulary) - 1)
     known = np.flatnonzero(vocabulary[term] == words.hash)
-    return blocks, blocks[text[known]] + (known - words.first[text[known]]) // BLOCK, term[known]
+    return blocks, blocks[text[known]] + (known - words.first[text[known]]) // BLOCK, term[known], known
 
 
 def passages(blocks: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -93,7 +94,7 @@ def term_weights(texts: DataFrame, items: Items, parts: list[np.ndarray]) -> tup
         found, total = np.zeros(len(items.vocabulary) + 1, np.int64), 0
         for batch in batches:
             for _, _, data, bounds in slices(batch["text"]):
-                blocks, block, term = known_terms(split_words(data, bounds, lower=True), items.vocabulary)
+                blocks, block, term, _ = known_terms(split_words(data, bounds, lower=True), items.vocabulary)
                 once = np.unique(block * len(found) + term) % len(found)
                 found += np.bincount(once, minlength=len(found))
                 total += blocks[-1]
@@ -126,7 +127,7 @@ def latent_space(texts: DataFrame, vocabulary: np.ndarray, weights: np.ndarray,
         total, weighted = np.zeros((size, width)), (random * weights[:, None]).astype(np.float32)
         for batch in batches:
             for _, _, data, bounds in slices(batch["text"]):
-                blocks, block, term = known_terms(split_words(data, bounds, lower=True), vocabulary)
+                blocks, block, term, _ = known_terms(split_words(data, bounds, lower=True), vocabulary)
                 if not len(block):
                     continue
                 product = passages(blocks, block_sums(block, weighted[term], blocks[-1]))
@@ -175,15 +176,43 @@ def _places(words: np.ndarray) -> dict[int, int]:
     return places
 
 
-def _nearest(vectors: np.ndarray, latent: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """Candidate pairs of passages and parts of items, with their cosine."""
-    own = np.maximum(1e-9, np.linalg.norm(vectors, axis=1))[:, None]
-    for first in range(0, len(latent), PARTS_AT_ONCE):
-        size = lengths[first:first + PARTS_AT_ONCE]
-        product = vectors @ latent[first:first + PARTS_AT_ONCE].T
-        at, i = np.nonzero(product >= np.maximum(LEAST_COVER * size**2, LEAST_COSINE * own * size))
-        cosine = product[at, i] / (own[at, 0] * size[i])
-        yield from zip(at.tolist(), (first + i).tolist(), cosine.tolist(), strict=True)
+def _marks(owner: np.ndarray, term: np.ndarray, n: int) -> np.ndarray:
+    """One bit field per owner, with a bit set for each of its terms; terms may share a bit."""
+    flags = np.zeros((n, MARKS), bool)
+    flags[owner, term % MARKS] = True
+    return np.packbits(flags, axis=1).view(np.uint64)
+
+
+def _any_of(marks: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Bits set in any of ``marks[start:end]``, for many ranges at once."""
+    found = np.zeros((len(start), marks.shape[1]), np.uint64)
+    level = np.frexp(end - start)[1] - 1  # two runs of 2 ** level cover the range
+    for power in range(level.max(initial=-1) + 1):
+        some = np.flatnonzero(level == power)
+        found[some] = marks[start[some]] | marks[end[some] - (1 << power)]
+        marks = marks[:-(1 << power)] | marks[1 << power:]
+    return found
+
+
+def _nearest(vectors: np.ndarray, latent: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Candidate pairs of passages and parts of items, with their cosine.
+
+    A passage can show no more of a part than its own length allows, so with the parts in order of
+    length, passages too short for the first of a group are not compared with the group.
+    """
+    own = np.linalg.norm(vectors, axis=1)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+    by_length = np.argsort(lengths, kind="stable")
+    for first in range(0, len(by_length), PARTS_AT_ONCE):
+        part = by_length[first:first + PARTS_AT_ONCE]
+        size = lengths[part]
+        passage = np.flatnonzero(own >= 0.999 * LEAST_COVER * size[0])  # leaves room for rounding
+        product = vectors[passage] @ latent[part].T
+        at, i = np.nonzero(product >= LEAST_COVER * size**2)
+        cosine = product[at, i] / (own[passage[at]] * size[i])
+        near = cosine >= LEAST_COSINE
+        found.append((passage[at[near]], part[i[near]], cosine[near]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
@@ -207,6 +236,39 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     space = space.astype(np.float32)
     latent = np.stack([space[np.searchsorted(vocabulary, w[np.isin(w, vocabulary)])].sum(0) for w in parts])
     lengths = np.maximum(1e-9, np.linalg.norm(latent, axis=1))
+    reach = np.linalg.norm(space, axis=1)
+
+    sizes = np.array([len(w) for w in items.words])
+    marked = _marks(np.repeat(np.arange(len(sizes)), sizes),
+                    np.searchsorted(items.vocabulary, np.concatenate(items.words)), len(sizes))
+    repeats = sizes - np.bitwise_count(marked).sum(axis=1)
+    telling = np.full(len(items.vocabulary), -1)
+    telling[np.searchsorted(items.vocabulary, vocabulary)] = np.arange(len(vocabulary))
+
+    def candidates(blocks: np.ndarray, asked_block: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Passage, item and cosine of pairs near each other in latent space that share enough words.
+
+        An item's words that have no mark in the blocks around the passage are not there, so pairs
+        with too few marks in common cannot hold the item.
+        """
+        term = telling[asked]
+        block, term = asked_block[term >= 0], term[term >= 0]
+        # Passages whose terms could not add up to what the shortest part asks need no vector.
+        able = passages(blocks, block_sums(block, reach[term], blocks[-1])) >= 0.999 * LEAST_COVER * lengths.min()
+        able[1:] |= able[:-1]  # a passage is its block and the next
+        block, term = block[able[block]], term[able[block]]
+        at, part, cosine = _nearest(passages(blocks, block_sums(block, space[term], blocks[-1])), latent, lengths)
+        # A passage can be near several parts of an item; the nearest counts.
+        pair = at * len(sizes) + item_of[part]
+        order = np.lexsort((-cosine, pair))
+        order = order[np.r_[True, np.diff(pair[order]) > 0][:len(order)]]
+        (at, i), cosine = np.divmod(pair[order], len(sizes)), cosine[order]
+        own = np.searchsorted(blocks, at, "right") - 1
+        around = -(-sizes[i] // BLOCK)
+        there = _any_of(_marks(asked_block, asked, blocks[-1]), np.maximum(blocks[own], at - around),
+                        np.minimum(blocks[own + 1], at + 2 + around))
+        enough = np.bitwise_count(there & marked[i]).sum(axis=1) + repeats[i] >= PARAPHRASED * sizes[i]
+        return at[enough], i[enough], cosine[enough], own[enough]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = [_places(w) for w in items.words]
@@ -215,28 +277,18 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
             found: dict[tuple[int, int], tuple[float, float, bool]] = {}
             for row, _, data, bounds in slices(batch["text"]):
                 words = split_words(data, bounds, lower=True)
-                blocks, block, term = known_terms(words, vocabulary)
-                vectors = passages(blocks, block_sums(block, space[term], blocks[-1]))
-                # Only words that some item has can be in common: the benchmark's words, and how many
-                # of them come before each word.
-                asked = items.vocabulary[np.minimum(np.searchsorted(items.vocabulary, words.hash),
-                                                    len(items.vocabulary) - 1)] == words.hash
-                shared, before = words.hash[asked].tolist(), np.r_[0, np.cumsum(asked)].tolist()
-                text = np.repeat(np.arange(len(blocks) - 1), np.diff(blocks))
-                starts = (words.first[text] + (np.arange(len(text)) - blocks[text]) * BLOCK).tolist()
-                text, first = text.tolist(), words.first.tolist()
-                best: dict[tuple[int, int], float] = {}  # a passage can be near several parts of an item
-                for at, part, cosine in _nearest(vectors, latent, lengths):
-                    near_item = at, int(item_of[part])
-                    best[near_item] = max(cosine, best.get(near_item, cosine))
-                for (at, i), cosine in best.items():
-                    own, start, size = text[at], starts[at], len(items.words[i])
-                    pair = row + own, i
+                # Only words that some item has can be in common.
+                blocks, asked_block, asked, place = known_terms(words, items.vocabulary)
+                at, item, cosines, texts = candidates(blocks, asked_block, asked)
+                start = words.first[texts] + (at - blocks[texts]) * BLOCK
+                begin = np.searchsorted(place, np.maximum(words.first[texts], start - sizes[item]))
+                end = np.searchsorted(place, np.minimum(words.first[texts + 1], start + 2 * BLOCK + sizes[item]))
+                for own, i, cosine, a, b in zip(*(x.tolist() for x in (texts, item, cosines, begin, end)), strict=True):
+                    pair, size = (row + own, i), len(items.words[i])
                     if found.get(pair, (0.0, 0.0, False))[1:] == (1.0, True):  # no passage can show more
                         found[pair] = max(cosine, found[pair][0]), 1.0, True
                         continue
-                    near = shared[before[max(first[own], start - size)]:
-                                  before[min(first[own + 1], start + 2 * BLOCK + size)]]
+                    near = items.vocabulary[asked[a:b]].tolist()
                     common = common_subsequence(places[i], size, near, PARAPHRASED * size) / size
                     if common < PARAPHRASED:
                         continue
