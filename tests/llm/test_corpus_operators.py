@@ -83,6 +83,31 @@ def test_repeated_lines_keep_the_earliest(spark):
         5: (None, 0), 6: ("", 0)}
 
 
+def test_repeated_lines_match_brute_force(spark):
+    """Invented lines with words changed, added, dropped and moved, in one place or in two far apart."""
+    pick = random.Random(11)
+    lines = []
+    for _ in range(40):
+        words = [f"word{pick.randrange(5000)}" for _ in range(pick.randint(10, 17))]
+        lines.append(words)
+        for _ in range(5):
+            other = list(words)
+            moved = other.pop(pick.randrange(len(other)))
+            added = pick.choice([[], [moved], ["new"], [moved, "new"]])
+            for word in added:
+                other.insert(pick.randrange(len(other) + 1), word)
+            lines.append(other)
+    pick.shuffle(lines)
+
+    def shorter(words):
+        return {tuple(words)} | {tuple(words[:i] + words[i + 1:]) for i in range(len(words))}
+
+    forms = [shorter(words) for words in lines]
+    expected = {i for i in range(len(lines)) if any(forms[i] & forms[j] for j in range(i))}
+    found = line_dedup.remove_repeated_lines(frame(spark, [(i, " ".join(w)) for i, w in enumerate(lines)])).collect()
+    assert {r.doc_id for r in found if r.n_removed} == expected
+
+
 def test_short_lines_and_scripts_without_blanks(spark):
     chinese = "我们每天早上都会沿着河边散步然后回家吃饭"
     rows = [(1, f"yes\n\n{chinese}\nEnvironmental organisations welcomed yesterday's announcement\nsee 甲乙丙"),

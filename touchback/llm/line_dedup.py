@@ -4,8 +4,9 @@ Two lines are near when deleting at most one word from each leaves the same word
 added, dropped, changed or moved.  Each line therefore stands for itself and its deletion variants;
 lines that share a variant's hash are near, and the earliest of them stays.
 
-Near lines also have their first or their last half in common.  Only lines whose half occurs twice
-are expanded into variants, which spares the many that resemble nothing.
+Near lines differ from their common words in one place each, so of three equal parts of those words
+at least one stands unbroken in both lines.  Only lines with such a part that occurs twice are expanded
+into variants, which spares the many that resemble nothing and loses no pair.
 
 In scripts written without blanks every letter counts as a word.
 """
@@ -26,6 +27,7 @@ from touchback.llm.tables import stored
 # In a short line one other word is another statement, so only exact repeats go.  A line is long enough
 # with this many words, or with this many letters besides its longest word.
 LEAST_WORDS_NEAR, LEAST_LETTERS_NEAR = 10, 24
+PARTS = [f"part{i}" for i in range(7)]  # columns with the keys of a line's parts
 UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
@@ -43,16 +45,18 @@ def lines_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return text[first], number[first], first, np.r_[first[1:], len(text)].astype(np.int64)
 
 
-def halves(rolling: Rolling, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Keys of the first and last halves of lines, one row a line.
+def thirds(rolling: Rolling, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Keys of which any two near lines have one in common, one row a line.
 
-    A line of even length also has the halves of a line one word shorter, so two lines whose
-    lengths differ by one meet; for odd lengths those are the same keys.
+    The words that near lines share are either the whole line or the line without one word.  In the
+    second case the middle part may stand one word further on, and the last part always does.
     """
     keys = []
-    for half in ((end - first) // 2, (end - first - 1) // 2):
-        keys += [mix(rolling.hash(first, first + half) + half.astype(np.uint64) * np.uint64(2)),
-                 mix(rolling.hash(end - half, end) + half.astype(np.uint64) * np.uint64(2) + np.uint64(1))]
+    for missing, places in ((0, ((0, 0), (1, 0), (2, 0))), (1, ((0, 0), (1, 0), (1, 1), (2, 1)))):
+        shared = end - first - missing
+        for part, shift in places:
+            start, stop = (first + shift + shared * i // 3 for i in (part, part + 1))
+            keys.append(mix(rolling.hash(start, stop) + mix(shared.astype(np.uint64) * np.uint64(3) + np.uint64(part))))
     return np.stack(keys, 1).view(np.int64)
 
 
@@ -81,7 +85,7 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = split_words(data, bounds, lower=True)
             text, number, first, end = lines_of(words)
             rolling = Rolling(words.hash)
-            keys = halves(rolling, first, end)
+            keys = thirds(rolling, first, end)
             letters = np.r_[0, np.cumsum((words.data & 0xC0) != 0x80)]  # characters, not bytes
             letters = letters[words.end] - letters[words.start]
             besides = (np.add.reduceat(letters, first) - np.maximum.reduceat(letters, first)) if len(first) else first
@@ -89,7 +93,7 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({
                 "doc": batch["doc"].take(pa.array(text + row)), "line": pa.array(number.astype(np.int32)),
                 "hash": pa.array(mix(rolling.hash(first, end) + (end - first).astype(np.uint64)).view(np.int64)),
-                **{f"half{i}": pa.array(keys[:, i], mask=short) for i in range(4)}})
+                **{name: pa.array(keys[:, i], mask=short) for i, name in enumerate(PARTS)}})
 
 
 def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,16 +149,15 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     """
     rows = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
-    names = [f"half{i}" for i in range(4)]
     lines = rows.filter("doc is not null").mapInArrow(
-        _list_lines, f"doc {kind}, line int, hash long, " + ", ".join(f"{n} long" for n in names))
+        _list_lines, f"doc {kind}, line int, hash long, " + ", ".join(f"{n} long" for n in PARTS))
     place = F.struct("doc", "line")
     first = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"),
-                                             *[F.min(n).alias(n) for n in names]), "distinct-lines")
+                                             *[F.min(n).alias(n) for n in PARTS]), "distinct-lines")
 
-    keyed = first.select("first", F.explode(F.array_distinct(F.array(*names))).alias("half")).filter("half is not null")
-    shared = keyed.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1")
-    listed = (keyed.join(shared, "half", "left_semi").select("first.*").groupBy("doc")
+    keyed = first.select("first", F.explode(F.array_distinct(F.array(*PARTS))).alias("part")).filter("part is not null")
+    shared = keyed.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1")
+    listed = (keyed.join(shared, "part", "left_semi").select("first.*").groupBy("doc")
               .agg(F.collect_set("line").alias("lines")))
     # Left joins on both occasions, so that the texts are shuffled once.
     picked = stored(rows.join(listed, "doc", "left").select("doc", "text", "lines")
