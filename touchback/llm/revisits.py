@@ -63,7 +63,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
              .filter("url is not null and date is not null").join(earlier, ["url", "hour"], "left")
              .select("record_id", F.coalesce("same_hour", "earlier").alias("source")).dropDuplicates(["record_id"]))
     stored = rows.filter("warc_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.col("headers").alias("stored"), "payload").dropDuplicates(["refers_to"])
+        F.col("record_id").alias("looked_up"), F.col("headers").alias("stored"), "payload").dropDuplicates(["looked_up"])
     revisits = (rows.filter("warc_type = 'revisit'").drop("payload", "url", "hour", "warc_type")
                 .join(found, "record_id", "left").withColumn("refers_to", F.col("source.record_id")))
     etag, known = (F.regexp_replace(x, "^W/", "") for x in (F.col("headers")["etag"], F.col("source.etag")))
@@ -73,7 +73,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     fresh = F.map_filter("headers", lambda name, _: ~name.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter("stored", lambda name, _: ~F.map_contains_key(fresh, name)), fresh)
     usable = F.col("status").isin("resolved", "unverified")
-    return (revisits.withColumn("status", status).join(stored, "refers_to", "left")
+    # Records without a response look up their own id, in vain: so they spread over all tasks.
+    looked_up = F.coalesce("refers_to", "record_id")
+    return (revisits.withColumns({"status": status, "looked_up": looked_up}).join(stored, "looked_up", "left")
             .select("record_id", "target_uri", "date", "refers_to", "status",
                     F.when(usable, merged).otherwise(F.col("headers")).alias("headers"),
                     F.when(usable, F.col("payload")).alias("payload")))
