@@ -188,6 +188,16 @@ def test_every_source_has_its_own_target(spark):
         assert abs(r._probability * (1 + i % 3) - (2 if i < 10 else 1) * 0.2 * len(sources) / 1110) < 1e-4
 
 
+def test_a_mixture_can_be_mixed_again(spark):
+    documents = spark.range(60).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("some words "), "id").alias("text"), F.lit("a").alias("source"),
+        F.lit("en").alias("lang"), F.lit("own").alias("_s"))
+    once = mixture.mix_sources(documents, share=1.0)
+    again = mixture.mix_sources(once, share=1.0)
+    assert again.columns == once.columns == [*documents.columns, "_topic", "_tokens", "_probability"]
+    assert {(r.doc_id, r._s) for r in again.collect()} == {(i, "own") for i in range(60)}
+
+
 def test_rare_topics_get_a_centre(spark):
     said = ["ball goal team match"] * 300 + ["flour sugar butter oven"] * 300 + ["comet orbit moon star", "", None]
     documents = frame(spark, list(enumerate(said)))

@@ -108,7 +108,9 @@ def learn_topics(documents: DataFrame, topics: int = 8, text: str = "text", key:
 
 
 def with_topics(documents: DataFrame, centres: np.ndarray, text: str = "text") -> DataFrame:
-    """The documents with columns ``_topic`` and ``_tokens`` (words) added."""
+    """The documents with columns ``_topic`` and ``_tokens`` (words), which replace any of these names."""
+    documents = documents.drop("_topic", "_tokens")
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, vectors = term_features(batch[text])
@@ -201,9 +203,10 @@ def mix_sources(documents: DataFrame, targets: dict[str, dict[str, float]] | Non
     ``targets`` maps ``source``, ``lang`` or ``topic`` to the shares wanted; a margin without targets
     gets the square roots of its observed shares.  A null source or language is a value like any
     other.  Returns the sampled rows with all their columns and ``_topic``, ``_tokens`` and
-    ``_probability``.
+    ``_probability``, which replace any of these names: a sample can be mixed again.
     """
     spark, targets = documents.sparkSession, targets or {}
+    documents = documents.drop("_probability")
     rows = with_topics(documents, learn_topics(documents, topics, text=text, key=key), text)
 
     def named(column: str) -> Column:
@@ -246,6 +249,6 @@ def mix_sources(documents: DataFrame, targets: dict[str, dict[str, float]] | Non
     # Stored, so that its size is known: Spark broadcasts it unless the sources are very many.
     weights = stored(cells.join(F.broadcast(places), "place").select("_s", "_l", "_t", chance.alias("_probability")),
                      "mixture-weights")
-    return (rows.join(weights, (named(source) == F.col("_s")) & (named(lang) == F.col("_l"))
-                      & (F.col("_topic") == F.col("_t")))
-            .filter(unit(F.col(key), seed) < F.col("_probability")).drop("_s", "_l", "_t"))
+    cell = ((named(source) == weights["_s"]) & (named(lang) == weights["_l"]) & (rows["_topic"] == weights["_t"]))
+    return (rows.join(weights, cell).filter(unit(rows[key], seed) < weights["_probability"])
+            .select(rows["*"], weights["_probability"]))
