@@ -23,9 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take repeated lines out of the texts; a document of which nothing is left goes."""
+    """Take repeated lines out of the texts; a document of which nothing is left goes.
+
+    Null texts stay null.  Repeated rows count as one document, so each keeps what the others keep.
+    """
     found = line_dedup.remove_repeated_lines(docs).filter("n_removed > 0")
-    found = found.select("doc_id", F.col("text").alias("_text"))
+    found = found.select("doc_id", F.col("text").alias("_text")).dropDuplicates(["doc_id"])
     text = F.coalesce("_text", "text")
     emptied = F.col("_text").isNotNull() & ~F.col("_text").rlike(r"\S")
     return (docs.join(found, "doc_id", "left").filter(~emptied)
