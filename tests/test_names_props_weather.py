@@ -77,6 +77,34 @@ def test_quotes_settle_against_regular_season_totals(spark, candidates):
         (1, 3): (None, None, None, None), (2, 0): ("00-1", 500.0, None, None)}
 
 
+def test_props_are_priced_by_the_weekly_record(spark, candidates):
+    def weeks(player, values, season=2021, **other):
+        return [{"player_id": player, "season": season, "week": i, "season_type": "REG", "receiving_yards": v, **other}
+                for i, v in enumerate(values)]
+
+    # Twelve weeks of mean 60 and sample deviation 20; a repeated, an empty, a playoff and a later week do not count.
+    away = 20 * (11 / 12) ** 0.5
+    rows = weeks("00-1", [60 - away, 60 + away] * 6 + [None], receptions=4.0)
+    rows += rows[:1] + [rows[0] | {"week": 20, "season_type": "POST"}] + weeks("00-1", [999.0], 2022)
+    rows += weeks("00-7", [50.0] * 10)
+    weekly = spark.createDataFrame([{f: r.get(f) for f in PLAYER_WEEKS.fieldNames()} for r in rows], PLAYER_WEEKS)
+    quotes = [("rec_yards", "AB Tullo", 950.5, -110, 950.5, 150), ("receptions", "ab tullo", 67.5, 100, 68.0, 0),
+              ("rec_tds", "AB Tullo", 1.5, 100, 1.5, 100), ("rec_yards", "Solo Roster", 5.5, 100, 5.5, 100),
+              ("rec_yards", "Cy Dent", 5.5, 100, 5.5, 100), ("sacks", "AB Tullo", 5.5, 100, 5.5, 100),
+              ("rec_yards", "A.B. Tullo", None, 100, 1020.0, None)]
+    latest = spark.createDataFrame(quotes, "stat string, player_name string, over_line double, over_odds int, "
+                                           "under_line double, under_odds int")
+    found = {(r.player_name, r.stat): tuple(r)[2:] for r in
+             PR.price_props(latest, candidates, PR.weekly_records(weekly, 2021)).collect()}
+    none = (None,) * 4
+    assert found.pop(("AB Tullo", "rec_yards")) == pytest.approx(
+        ("00-1", 12, 0.8003, 0.1997, 0.527845, 0.1997 * 1.5 - 0.8003), abs=1e-6)
+    assert found == {
+        ("ab tullo", "receptions"): ("00-1", 13, 1.0, 0.0, 1.0, None), ("AB Tullo", "rec_tds"): ("00-1", 0, *none),
+        ("Solo Roster", "rec_yards"): ("00-7", 10, *none), ("Cy Dent", "rec_yards"): (None, 0, *none),
+        ("A.B. Tullo", "rec_yards"): ("00-1", 12, None, 0.5, None, None)}
+
+
 def test_market_points_use_the_latest_line_of_each_statistic(spark):
     quote = lambda page, pos, stat, line, day=0, name="Al Pha": (
         page, pos, stat, name, line, 100, line, 100, T0 + dt.timedelta(days=day))

@@ -8,11 +8,14 @@ and lines, latest-capture selection, the wide table) is built-in Spark.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from touchback.functions import football as fb
 from touchback.functions.text import clean_line, clean_odds, merge_name, stat_from_url
@@ -182,6 +185,52 @@ def settle_props(entries: DataFrame, candidates: DataFrame, totals: DataFrame) -
         fb.bet_profit(margin[side], f"{side}_odds").alias(f"{side}_return") for side in margin])
 
 
+def weekly_records(weekly: DataFrame, season: int) -> DataFrame:
+    """Each player's regular season by quoted statistic: games, mean and sample deviation of a week.
+
+    A repeated week counts once; missing values are no games.
+    """
+    weeks = (weekly.where((F.col("season") == season) & (F.col("season_type") == "REG"))
+             .dropDuplicates(["player_id", "season", "week"]))
+    records = weeks.groupBy("player_id").agg(*[
+        F.struct(F.lit(stat).alias("stat"), F.count(measure).alias("games"), F.avg(measure).alias("mean"),
+                 F.stddev_samp(measure).alias("deviation")).alias(stat) for stat, measure in SETTLED_BY.items()])
+    return records.select("player_id", F.inline(F.array(*SETTLED_BY)))
+
+
+@F.pandas_udf(DoubleType())
+def normal_share_below(z: pd.Series) -> pd.Series:
+    """Share of the standard normal distribution below ``z``; Spark has no such function."""
+    return z.map(lambda x: math.erfc(-x / math.sqrt(2)) / 2)
+
+
+def price_props(latest: DataFrame, candidates: DataFrame, records: DataFrame, season_games: int = 17,
+                least_games: int = 11) -> DataFrame:
+    """Chance and expected profit of both sides of each current season-long prop.
+
+    The season's total is taken as the sum of ``season_games`` independent weeks like those on record.
+    Players with fewer than ``least_games`` games get no chance, nor do sides without a line; a side
+    without odds has a chance but no profit.
+    """
+    props = (latest.where(F.col("stat").isin(list(SETTLED_BY)))
+             .withColumn("merge_name", merge_name("player_name"))
+             .join(candidates.select("merge_name", "player_id"), "merge_name", "left")
+             .join(records, ["player_id", "stat"], "left"))
+    mean, deviation = F.col("mean") * season_games, F.col("deviation") * math.sqrt(season_games)
+    ahead = {"over": mean - F.col("over_line"), "under": F.col("under_line") - mean}
+    # Without any deviation the total is certain; the divisor 1 only keeps the unused branch defined.
+    spread = F.when(deviation > 0, deviation).otherwise(1.0)
+    for side, margin in ahead.items():
+        chance = F.when(deviation > 0, F.round(normal_share_below(margin / spread), 4)).otherwise(
+            (margin > 0).cast("double"))
+        props = props.withColumn(f"{side}_prob", F.when(
+            (F.col("games") >= least_games) & margin.isNotNull(), chance))
+    edges = [(F.col(f"{side}_prob") * fb.bet_profit(F.lit(1.0), f"{side}_odds") - (1 - F.col(f"{side}_prob")))
+             .alias(f"{side}_edge") for side in ahead]
+    return props.select("player_name", "stat", "player_id", F.coalesce("games", F.lit(0)).alias("games"),
+                        "over_prob", "under_prob", *edges)
+
+
 def market_projections(projections: DataFrame, entries: DataFrame) -> DataFrame:
     """Fantasy points that each projected player's latest lines amount to, against the projection.
 

@@ -78,6 +78,12 @@ def settle_player_props(spark: SparkSession, root: str, path: str | None = None)
     return replace_table(settled, path or keyed_path(spark, "settled_props", root))
 
 
+def price_player_props(spark: SparkSession, root: str) -> DataFrame:
+    """Current season-long props with their chances by the player's last season, to find those worth a bet."""
+    records = PR.weekly_records(read_table(spark, root, "player_weeks"), PROPS_SEASON - 1)
+    return PR.price_props(PR.latest_prop_lines(_entries(spark, root)), _candidates(spark, root), records)
+
+
 def market_projections(spark: SparkSession, root: str) -> DataFrame:
     """Fantasy points implied by current prop lines beside each player's projection."""
     return PR.market_projections(read_table(spark, root, "projections"), _entries(spark, root))
