@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchback.operators import players as PL
 from touchback.operators import valuation as V
+from touchback.operators.projections import project_season, with_actual_points
 from touchback.session import keyed_path
-from touchback.sources.lake import write_report
+from touchback.sources.lake import replace_table, write_report
 from touchback.sources.tables import read_table
 
+# The season that the next draft is for.
+DRAFT_SEASON = 2023
+
 
 def _weekly(spark, root):
     return read_table(spark, root, "player_weeks")
@@ -62,6 +66,15 @@ def season_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
                                       read_table(spark, root, "player_seasons"))
 
 
+def project_player_seasons(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Fantasy projections of the next draft's season, stored as a table, and of the last one as a test."""
+    weekly = read_table(spark, root, "player_weeks")
+    draft = project_season(weekly, DRAFT_SEASON)
+    replace_table(draft.select("player", "position", "projected_points"),
+                  path or keyed_path(spark, "season_projections", root))
+    return with_actual_points(project_season(weekly, DRAFT_SEASON - 1).unionByName(draft), weekly)
+
+
 def replacement_levels(spark: SparkSession, root: str) -> DataFrame:
     """Replacement-level points per position."""
     return V.replacement_levels(read_table(spark, root, "projections"))
