@@ -56,6 +56,23 @@ def test_boosting_stops_after_rounds_without_gain():
     assert area == pytest.approx(2 / 3 * 2 / 3 + 1 / 3 * 3 / 5)
 
 
+def test_boosting_equals_mllib_however_rows_are_partitioned(spark):
+    # Plays made up for the test: 60 games whose label follows two of the features.
+    rows = (spark.range(3000).select(
+        (F.col("id") % 60).cast("string").alias("game_id"), F.col("id").alias("play_id"),
+        (F.col("id") * 7 % 31).cast("double").alias("a"), (F.col("id") * 11 % 17).cast("double").alias("b"))
+        .withColumn("y", ((F.col("a") * F.col("b") + F.col("play_id") % 13 * 9) > 130).cast("int")))
+    settings = MC.BoostSettings(max_depth=3, learning_rate=0.1, max_trees=6)
+    first, again = MC.boost_each(rows, [F.lit(True), F.col("play_id") >= 0], [settings] * 2, ["a", "b"], "y")
+    dealt = MC.boost(rows.repartition(7, "b"), settings, ["a", "b"], "y")
+    assert first.trees == again.trees == dealt.trees and first.areas == dealt.areas and len(first.trees) == 6
+    kept = MC.rounds_within(first.areas, 6)
+    fitted = MC.with_stopping_flag(rows).where("NOT is_stopping")
+    want = MC.fit_boosted(fitted, ["a", "b"], "y", MC.BoostSettings(max_depth=3, learning_rate=0.1, max_trees=kept))
+    both = MC.positive_probability(want, MC.positive_probability(first.within(6), rows, "p", ["a", "b"]), "q", ["a", "b"])
+    assert both.where("p IS NULL OR abs(p - q) > 1e-5").count() == 0
+
+
 def test_tuning_marks_one_candidate_and_saves_it(spark, data_dir, scratch):
     grid = [(2.0, 3), (2.0, 4), (6.0, 4)]
     found = PM.tune_cover_model(spark, f"{data_dir}/sf0.01", f"{scratch}/tuning", grid=grid, folds=2).collect()
