@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from touchback.operators import props as PR
@@ -142,3 +144,16 @@ def test_jobs_on_saved_pages_agree_with_python(spark, data_dir, sf):
     assert {(r.player_name, r.stat, r.over_line, r.over_odds, r.under_line, r.under_odds):
             [r.first_seen, r.last_seen, r.n_captures] for r in history} == quotes
     assert len(history) == len(quotes)
+
+
+def test_a_large_batch_is_not_held_as_text():
+    # 400 made-up pages of about 100 kB in one batch.
+    html = page(("A. Back", ("Over 10.5", "+100"), ("Under 10.5", "-110"))) + "<p>" + "x" * 100_000 + "</p>"
+    batch = pa.RecordBatch.from_pydict({"page_id": range(400), "html": [html] * 400, "stat": ["rush_yards"] * 400,
+                                        "captured_at": [dt.datetime(2023, 8, 16)] * 400})
+    tracemalloc.start()
+    try:
+        found = [row for part in PR._entry_batches(iter([batch])) for row in part.column("page_id").to_pylist()]
+        assert found == list(range(400)) and tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()

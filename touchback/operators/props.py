@@ -38,11 +38,25 @@ RAW_ENTRY_SCHEMA = (
 
 LABEL_SCHEMA = "page_id bigint, label_pos int, label string"
 
+# Pages whose text and entries are held in Python at the same time.
+PAGES_AT_ONCE = 64
+
 ENTRY_VALUES = ("over_line", "over_odds", "under_line", "under_odds")
 
 
-def _entry_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def few_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same pages in batches of at most ``PAGES_AT_ONCE``.
+
+    Spark fills a batch by rows, not bytes, so one may hold hundreds of megabytes of pages; only a few of
+    them are then ever held as Python text, with what was found on them.
+    """
     for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(start, PAGES_AT_ONCE)
+
+
+def _entry_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in few_pages(batches):
         source, cols = [], [[] for _ in range(6)]
         for i, html in enumerate(batch.column("html").to_pylist()):
             for entry in player_entries(html):
@@ -71,7 +85,7 @@ def extract_prop_rows(pages: DataFrame) -> DataFrame:
 
 
 def _label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_pages(batches):
         source, positions, labels = [], [], []
         for i, html in enumerate(batch.column("html").to_pylist()):
             for j, label in enumerate(outcome_labels(html)):
