@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from touchback.functions import football as fb
+from touchback.models import boosting
 from touchback.models import cover as MC
 from touchback.operators import metrics as M
 from touchback.operators import plays as P
@@ -73,6 +74,30 @@ def test_boosting_equals_mllib_however_rows_are_partitioned(spark):
     assert both.where("p IS NULL OR abs(p - q) > 1e-5").count() == 0
 
 
+def test_histograms_of_a_tree_count_every_row_once(spark):
+    # Bins and labels made up for the test; the tree has leaves at several levels and is deeper than one number's bits.
+    random = np.random.default_rng(5)
+    values = random.integers(0, 9, (5000, 3)).astype(float)
+    binning = boosting.Binning(values)
+    tree = boosting.Tree({1: (0, 3), 2: (1, 4), 3: (2, 2), 5: (0, 1), 11: (2, 6), 22: (1, 6), 44: (0, 2), 89: (2, 7)})
+    nodes = [1, *(child for n in tree.splits for child in (2 * n, 2 * n + 1))]
+    label = random.choice([-1, 1], 5000).astype(np.int8)
+    block = {"codes": binning.codes(values), "label": label, "fits": np.ones(5000, np.uint8),
+             "scores": np.zeros((1, 5000))}
+    at = np.ones(5000, int)
+    held = {1: at == 1}
+    for n, (f, last_left) in tree.splits.items():
+        held |= {2 * n: held[n] & (values[:, f] <= last_left), 2 * n + 1: held[n] & (values[:, f] > last_left)}
+    found = boosting.histograms(block, 0, tree, nodes, 0, 1.0, binning)
+    for n, (counts, sums) in zip(nodes, found, strict=True):
+        want = np.concatenate([np.bincount(values[held[n], f].astype(int), minlength=9) for f in range(3)])
+        assert (counts == want).all() and sums[:9].sum() == label[held[n]].sum() * boosting.SCALE
+    tree.counts, tree.sums = {n: 1.0 for n in nodes}, {n: float(n) for n in nodes}
+    scores = boosting.add_trees(block, {0: (tree, 0.5)}, 8, binning)["scores"][0]
+    leaves = [n for n in nodes if n not in tree.splits]
+    assert (scores == sum(0.5 * n * held[n] for n in leaves)).all()
+
+
 def test_tuning_marks_one_candidate_and_saves_it(spark, data_dir, scratch):
     grid = [(2.0, 3), (2.0, 4), (6.0, 4)]
     found = PM.tune_cover_model(spark, f"{data_dir}/sf0.01", f"{scratch}/tuning", grid=grid, folds=2).collect()
