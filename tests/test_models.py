@@ -98,6 +98,13 @@ def test_histograms_of_a_tree_count_every_row_once(spark):
     assert (scores == sum(0.5 * n * held[n] for n in leaves)).all()
 
 
+def test_large_fits_are_dealt_over_tasks_by_rows(spark):
+    rows = spark.range(0, 1000, 1, 1)
+    per_task = MC.dealt(rows, 100).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 200
+    assert MC.dealt(rows).rdd.getNumPartitions() == 1
+
+
 def test_tuning_marks_one_candidate_and_saves_it(spark, data_dir, scratch):
     grid = [(2.0, 3), (2.0, 4), (6.0, 4)]
     found = PM.tune_cover_model(spark, f"{data_dir}/sf0.01", f"{scratch}/tuning", grid=grid, folds=2).collect()
