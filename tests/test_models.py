@@ -98,6 +98,35 @@ def test_histograms_of_a_tree_count_every_row_once(spark):
     assert (scores == sum(0.5 * n * held[n] for n in leaves)).all()
 
 
+def test_foreseen_splits_give_the_same_trees_in_fewer_counts():
+    # Features and labels made up for the test, with several splits that are about equally good.
+    random = np.random.default_rng(3)
+    values = random.integers(0, 40, (4000, 5)).astype(float)
+    label = np.where(values[:, :4].sum(axis=1) + random.normal(0, 30, 4000) > 78, 1, -1).astype(np.int8)
+    binning, settings = boosting.Binning(values), MC.BoostSettings(max_depth=4, learning_rate=0.05)
+
+    def boosted(foresee):
+        block = {"codes": binning.codes(values), "label": label, "fits": np.ones(4000, np.uint8), "scores": np.zeros((1, 4000))}
+        followed, expected = boosting.Judged(block["codes"], label > 0, 4, binning), {}
+        trees, counts = [boosting.Tree()], 0
+        for round_ in range(30):
+            growing = boosting.Growing(trees[-1], expected, settings, round_, binning)
+            while nodes := growing.wanted():
+                growing.learn(nodes, boosting.histograms(block, 0, growing.tree, nodes, round_, 1.0, binning))
+                counts += 1
+            trees.append(growing.grown())
+            weight = settings.learning_rate if round_ else 1.0
+            curvature = followed.add(trees[-1], weight)
+            if foresee and round_:
+                growing.expect(weight, curvature)
+            block = boosting.add_trees(block, {0: (trees[-1], weight)}, 4, binning)
+        assert np.allclose(followed.scores, block["scores"][0])
+        return trees, counts
+
+    (plain, more), (foreseen, fewer) = boosted(False), boosted(True)
+    assert foreseen == plain and fewer < 0.8 * more
+
+
 def test_large_fits_are_dealt_over_tasks_by_rows(spark):
     rows = spark.range(0, 1000, 1, 1)
     per_task = MC.dealt(rows, 100).groupBy(F.spark_partition_id()).count()
