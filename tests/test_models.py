@@ -127,6 +127,40 @@ def test_foreseen_splits_give_the_same_trees_in_fewer_counts():
     assert foreseen == plain and fewer < 0.8 * more
 
 
+def test_splits_about_as_good_are_counted_along_and_give_the_same_trees():
+    # Features and labels made up for the test; two features are nearly alike, so the best split often changes.
+    random = np.random.default_rng(8)
+    values = random.integers(0, 40, (4000, 5)).astype(float)
+    values[:, 1] = np.clip(values[:, 0] + random.integers(-2, 3, 4000), 0, 39)
+    label = np.where(values.sum(axis=1) + random.normal(0, 30, 4000) > 98, 1, -1).astype(np.int8)
+    binning, settings = boosting.Binning(values), MC.BoostSettings(max_depth=4, learning_rate=0.05)
+
+    def boosted(most):
+        block = {"codes": binning.codes(values), "label": label, "fits": np.ones(4000, np.uint8), "scores": np.zeros((1, 4000))}
+        followed, expected = boosting.Judged(block["codes"], label > 0, 4, binning), {}
+        trees, counts = [boosting.Tree()], 0
+        for round_ in range(40):
+            growing = boosting.Growing(trees[-1], expected, settings, round_, binning)
+            while nodes := growing.wanted():
+                asked = [(growing.tree, nodes), *growing.alternatives(most)]
+                assert len(asked) <= 1 + most
+                found = boosting.count_rows(block, 0, asked, round_, 1.0, binning)
+                for (tree, below), histogram in zip(asked[1:], found[1:], strict=True):
+                    growing.keep(tree, below, boosting.with_parents(below, histogram))
+                growing.learn(nodes, boosting.with_parents(nodes, found[0]))
+                counts += 1
+            trees.append(growing.grown())
+            weight = settings.learning_rate if round_ else 1.0
+            curvature = followed.add(trees[-1], weight)
+            if round_:
+                growing.expect(weight, curvature)
+            block = boosting.add_trees(block, {0: (trees[-1], weight)}, 4, binning)
+        return trees, counts
+
+    (alone, more), (along, fewer) = boosted(0), boosted(12)
+    assert along == alone and fewer < 0.8 * more
+
+
 def test_large_fits_are_dealt_over_tasks_by_rows(spark):
     rows = spark.range(0, 1000, 1, 1)
     per_task = MC.dealt(rows, 100).groupBy(F.spark_partition_id()).count()
