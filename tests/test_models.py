@@ -161,6 +161,14 @@ def test_splits_about_as_good_are_counted_along_and_give_the_same_trees():
     assert along == alone and fewer < 0.8 * more
 
 
+def test_blocks_hold_the_sampling_key_only_for_row_samples(spark):
+    rows = spark.range(100).selectExpr("double(id % 7) AS a", "double(id % 2) AS label", "id AS key", "1L AS fits")
+    binning = boosting.Binning(np.arange(7.0)[:, None])
+    kept = [boosting.packed_blocks(rows, ["a"], 1, binning, with_key)[0].flatMap(list).distinct().collect()
+            for with_key in (True, False)]
+    assert set(kept[0]) - set(kept[1]) == {"key"} and set(kept[1]) == {"codes", "label", "fits", "scores"}
+
+
 def test_large_fits_are_dealt_over_tasks_by_rows(spark):
     rows = spark.range(0, 1000, 1, 1)
     per_task = MC.dealt(rows, 100).groupBy(F.spark_partition_id()).count()
