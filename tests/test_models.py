@@ -224,6 +224,21 @@ def test_scenario_equal_to_play_scores_the_same(spark, root):
     assert got == pytest.approx(want)
 
 
+def test_plays_are_sorted_before_they_are_scored(spark, root, scratch, monkeypatch):
+    scored = []
+
+    def half(model, rows):
+        scored.append(rows)
+        return rows.withColumn("cover_prob", F.lit(0.5))
+
+    monkeypatch.setattr(PM, "cover_model", lambda *_: None)
+    monkeypatch.setattr(PM.MC, "positive_probability", half)
+    rows = PM.score_plays(spark, root, f"{scratch}/plays")
+    clock = ["game_seconds_remaining", "game_id", "play_id"]
+    assert scored[0].select(clock).collect() == scored[0].select(clock).orderBy(F.desc(clock[0]), *clock[1:]).collect()
+    assert rows.count() == P.cover_table(spark.read.parquet(f"{root}/plays.parquet")).count() > 0
+
+
 def test_scenario_feature_example(spark):
     from touchback.sources.schemas import SCENARIOS
     rows = [dict(request_id=i, away_team="A", home_team="H", posteam=pos, clock_time="15:00",
